@@ -346,3 +346,29 @@ def report_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     export = report_plan.member_report(forum_members(spark, data_dir))
     on_master = member_report_on_master(spark, data_dir)
     return report_plan.report_drift(export, on_master)
+
+
+# ---- the referral graph -----------------------------------------------------------------
+
+def referral_chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    from memberflow.operators import referral_graph
+
+    return referral_graph.referral_chain_depth(forum_members(spark, data_dir))
+
+
+def referral_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from memberflow.operators import referral_graph
+
+    return referral_graph.referral_cycles(forum_members(spark, data_dir))
+
+
+def referral_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    from memberflow.operators import referral_graph
+
+    return referral_graph.referral_communities(forum_members(spark, data_dir))
+
+
+def referral_downline_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    from memberflow.operators import referral_graph
+
+    return referral_graph.referral_downline_size(forum_members(spark, data_dir))
