@@ -16,7 +16,7 @@ def ip_first_octet(ip: Column) -> Column:
 
 def octet_value(octet: Column) -> Column:
     """Numeric value of an octet's text, ignoring surrounding blanks; NULL for other text."""
-    t = F.trim(octet)
+    t = F.trim(octet, F.lit(" \t"))
     return F.when(t.rlike(SIGNED_DIGITS), t.try_cast("decimal(38,0)"))
 
 

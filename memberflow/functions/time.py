@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def epoch_timestamp(seconds: Column, zone: str = "UTC") -> Column:
     """Wall-clock time in ``zone`` of epoch seconds, as TIMESTAMP_NTZ."""
-    utc = F.timestamp_add("SECOND", seconds, _EPOCH)
+    utc = F.timestamp_add("SECOND", seconds, _epoch())
     if zone.upper() == "UTC":
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)

@@ -51,3 +51,54 @@ def with_provider_class(members: DataFrame, column: str = "provider") -> DataFra
     """Add the member's provider class, ``Rejected`` for rejected addresses."""
     provider = email_provider(email_domain(repair_email(F.col("email"))))
     return members.withColumn(column, F.coalesce(provider, F.lit(REJECTED)))
+
+
+# Reference SQL (DuckDB) for the cleaning rules, over a table or view named
+# forum_members.  MEMBERS_CLASSIFIED_SQL adds corrected_email, tld and
+# provider (NULL when rejected) to every member row.
+REPAIRED_EMAIL_SQL = r"""CASE
+  WHEN email IS NULL OR regexp_matches(email, '(?s)^[^@]*@+\z') THEN NULL
+  WHEN length(email) - length(replace(email, '@', '')) >= 2
+    THEN regexp_replace(email, '(?s)^(.*@)[^@]*@([^@]*)\z', '\1\2')
+  WHEN length(email) - length(replace(email, '@', '')) = 1
+       AND instr(split_part(email, '@', 2), '.') > 0 THEN email
+END"""
+
+PROVIDER_SQL = r"""CASE
+  WHEN tld IS NULL THEN NULL
+  WHEN contains(tld, 'gmail') THEN 'Gmail'
+  WHEN contains(tld, 'yahoo') THEN 'Yahoo'
+  WHEN contains(tld, 'hotmail') THEN 'Hotmail'
+  WHEN suffix(tld, '.edu') THEN '.edu'
+  WHEN contains(tld, '.edu.') THEN substr(tld, instr(tld, '.edu.'))
+  WHEN suffix(tld, '.gov') THEN '.gov'
+  WHEN contains(tld, '.gov.') THEN substr(tld, instr(tld, '.gov.'))
+  ELSE 'Others'
+END"""
+
+MEMBERS_CLASSIFIED_SQL = f"""
+WITH fm_c AS (SELECT *, {REPAIRED_EMAIL_SQL} AS corrected_email FROM forum_members),
+fm_t AS (SELECT *, split_part(corrected_email, '@', 2) AS tld FROM fm_c),
+members_classified AS (SELECT *, {PROVIDER_SQL} AS provider FROM fm_t)
+"""
+
+CLEAN_EMAILS_SQL = MEMBERS_CLASSIFIED_SQL + """
+SELECT email, posts, corrected_email, tld, provider
+FROM members_classified WHERE corrected_email IS NOT NULL
+"""
+
+EMAIL_CLASSIFICATION_SQL = MEMBERS_CLASSIFIED_SQL + """
+SELECT member_id, email, corrected_email, tld, provider, corrected_email IS NOT NULL AS accepted
+FROM members_classified
+"""
+
+REJECTED_EMAILS_SQL = r"""
+SELECT member_id, email,
+  CASE WHEN email IS NULL THEN 'null'
+       WHEN regexp_matches(email, '(?s)^[^@]*@+\z') THEN 'only_at'
+       WHEN NOT contains(email, '@') THEN 'no_at'
+       ELSE 'no_dot' END AS reason
+FROM forum_members
+WHERE email IS NULL OR regexp_matches(email, '(?s)^[^@]*@+\z') OR NOT contains(email, '@')
+   OR (length(email) - length(replace(email, '@', '')) = 1 AND instr(split_part(email, '@', 2), '.') = 0)
+"""

@@ -76,3 +76,42 @@ def increment_validation(increments: DataFrame) -> DataFrame:
         "exported_at",
         "problem",
     )
+
+
+# Reference SQL (DuckDB).  STRICT_NUMBER_SQL types one text column;
+# CONVERSION_PROBLEM_SQL names the first column that fails.
+STRICT_NUMBER_SQL = (
+    "CASE WHEN regexp_matches(trim({c}, ' \t'), '^-?[0-9]+\\z') THEN TRY_CAST(trim({c}, ' \t') AS {t}) END"
+)
+_SQL_TYPES = {c: MEMBER_TYPES[c].simpleString().upper() for c in MEMBER_COLUMNS}
+
+
+def _typed_sql(c: str) -> str:
+    if c in NUMERIC_COLUMNS:
+        return STRICT_NUMBER_SQL.format(c=c, t=_SQL_TYPES[c])
+    return c
+
+
+CONVERSION_PROBLEM_SQL = "CASE WHEN member_id IS NULL THEN 'member_id' " + " ".join(
+    f"WHEN {c} IS NOT NULL AND ({_typed_sql(c)}) IS NULL THEN '{c}'" for c in NUMERIC_COLUMNS
+) + " END"
+
+TYPED_MEMBER_ID_SQL = _typed_sql("member_id")
+
+TYPED_MEMBER_COLUMNS_SQL = ", ".join(f"{_typed_sql(c)} AS {c}" for c in MEMBER_COLUMNS)
+
+SEED_VALIDATION_SQL = f"""
+SELECT member_id AS raw_member_id, problem AS "column",
+  CASE problem {" ".join(f"WHEN '{c}' THEN {c}" for c in NUMERIC_COLUMNS)} END AS raw_value
+FROM (SELECT *, {CONVERSION_PROBLEM_SQL} AS problem FROM member_seed) WHERE problem IS NOT NULL
+"""
+
+INCREMENT_VALIDATION_SQL = f"""
+SELECT {", ".join(f"CASE WHEN problem IS NULL THEN {_typed_sql(c)} END AS {c}" for c in MEMBER_COLUMNS)},
+       source_file, line_no, exported_at, problem
+FROM (SELECT *, {CONVERSION_PROBLEM_SQL} AS problem FROM member_increments)
+"""
+
+INITIAL_LOAD_SQL = f"""
+SELECT DISTINCT {TYPED_MEMBER_COLUMNS_SQL} FROM member_seed WHERE ({CONVERSION_PROBLEM_SQL}) IS NULL
+"""

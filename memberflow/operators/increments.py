@@ -20,7 +20,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberflow.operators.conversion import conversion_problem, split_converted
+from memberflow.operators.conversion import (
+    CONVERSION_PROBLEM_SQL,
+    INITIAL_LOAD_SQL,
+    TYPED_MEMBER_COLUMNS_SQL,
+    TYPED_MEMBER_ID_SQL,
+    conversion_problem,
+    split_converted,
+)
 from memberflow.schema import MEMBER_COLUMNS, MEMBER_TYPES
 from memberflow.functions.numbers import strict_integer
 from memberflow.functions.time import utc_date
@@ -30,18 +37,28 @@ VALUE_COLUMNS = [c for c in MEMBER_COLUMNS if c != "member_id"]
 
 
 def increment_dedup(increments: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no): the line, its first arrival and its copies."""
-    content = [c for c in MEMBER_COLUMNS] + ["exported_at"]
+    """One row per (source_file, line_no): the first-arriving copy, its arrival and the copy count.
+
+    Copies of a line normally carry the same content; when they do not,
+    the content of the earliest arrival wins, so the result never depends
+    on which task saw which copy first.
+    """
+    content = [c for c in MEMBER_COLUMNS] + ["exported_at", "arrived_at"]
     return increments.groupBy("source_file", "line_no").agg(
-        *[F.any_value(c).alias(c) for c in content],
-        F.min("arrived_at").alias("arrived_at"),
+        F.min_by(F.struct(*content), "arrived_at").alias("_first"),
         F.count(F.lit(1)).alias("copies"),
-    ).select(*MEMBER_COLUMNS, "source_file", "line_no", "exported_at", "arrived_at", "copies")
+    ).select(
+        *[F.col("_first").getField(c).alias(c) for c in MEMBER_COLUMNS],
+        "source_file", "line_no",
+        F.col("_first").getField("exported_at").alias("exported_at"),
+        F.col("_first").getField("arrived_at").alias("arrived_at"),
+        "copies",
+    )
 
 
 def good_lines(increments: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(distinct typed good lines with their file columns, bad lines as delivered)."""
-    distinct = increments.dropDuplicates(["source_file", "line_no"])
+    """(distinct typed good lines with their file columns, bad distinct lines as delivered)."""
+    distinct = increment_dedup(increments).drop("copies")
     return split_converted(distinct, keep=FILE_COLUMNS)
 
 
@@ -127,7 +144,7 @@ def increment_file_summary(increments: DataFrame, master: DataFrame) -> DataFram
         F.min("arrived_at").alias("first_arrival"),
         F.count_distinct("arrived_at").alias("deliveries"),
     )
-    distinct = increments.dropDuplicates(["source_file", "line_no"]).select(
+    distinct = increment_dedup(increments).select(
         "source_file",
         strict_integer(F.col("member_id"), MEMBER_TYPES["member_id"]).alias("mid"),
         conversion_problem().alias("problem"),
@@ -167,3 +184,92 @@ def hot_member_updates(increments: DataFrame, min_lines: int = 5) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("source_file").alias("files"))
         .where(F.col("lines") >= min_lines)
     )
+
+
+# Reference SQL (DuckDB) over member_increments (and member_seed).
+
+GOOD_LINES_SQL = f"""
+good_lines AS (
+  SELECT {TYPED_MEMBER_COLUMNS_SQL}, source_file, line_no, exported_at
+  FROM (SELECT DISTINCT ON (source_file, line_no) * FROM member_increments ORDER BY source_file, line_no, arrived_at)
+  WHERE ({CONVERSION_PROBLEM_SQL}) IS NULL)
+"""
+
+_LAST = "last_value({c} IGNORE NULLS) OVER (PARTITION BY member_id ORDER BY exported_at, source_file, line_no " \
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS {c}"
+
+NET_CHANGES_SQL = f"""
+net AS (
+  SELECT DISTINCT member_id, {", ".join(_LAST.format(c=c) for c in VALUE_COLUMNS)},
+    count(*) OVER (PARTITION BY member_id) AS lines,
+    max(exported_at) OVER (PARTITION BY member_id) AS last_exported_at
+  FROM good_lines)
+"""
+
+INCREMENT_DEDUP_SQL = f"""
+SELECT {", ".join(f"f.{c} AS {c}" for c in MEMBER_COLUMNS)}, source_file, line_no,
+       f.exported_at AS exported_at, f.arrived_at AS arrived_at, copies
+FROM (SELECT source_file, line_no, arg_min(m, arrived_at) AS f, count(*) AS copies
+      FROM (SELECT *, struct_pack({", ".join(MEMBER_COLUMNS)}, exported_at, arrived_at) AS m FROM member_increments)
+      GROUP BY source_file, line_no)
+"""
+
+INCREMENT_NET_CHANGES_SQL = f"WITH {GOOD_LINES_SQL}, {NET_CHANGES_SQL} SELECT * FROM net"
+
+HOT_MEMBER_UPDATES_SQL = f"""
+WITH d AS ({INCREMENT_DEDUP_SQL}),
+t AS (SELECT {TYPED_MEMBER_ID_SQL} AS member_id, CAST(timezone('UTC', exported_at) AS DATE) AS export_day,
+             source_file FROM d)
+SELECT member_id, export_day, count(*) AS lines, count(DISTINCT source_file) AS files
+FROM t WHERE member_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 5
+"""
+
+INCREMENT_FILE_SUMMARY_SQL = f"""
+WITH master AS ({INITIAL_LOAD_SQL}),
+keys AS (SELECT DISTINCT member_id FROM master),
+d AS (SELECT DISTINCT ON (source_file, line_no) *, {CONVERSION_PROBLEM_SQL} AS problem,
+        {TYPED_MEMBER_ID_SQL} AS mid
+      FROM member_increments ORDER BY source_file, line_no, arrived_at),
+f AS (SELECT source_file, min(exported_at) AS exported_at, min(arrived_at) AS first_arrival,
+             count(DISTINCT arrived_at) AS deliveries FROM member_increments GROUP BY 1),
+c AS (SELECT source_file, count(*) AS lines,
+             count(*) FILTER (WHERE problem IS NULL AND k.member_id IS NOT NULL) AS updates,
+             count(*) FILTER (WHERE problem IS NULL AND k.member_id IS NULL) AS inserts,
+             count(*) FILTER (WHERE problem IS NOT NULL) AS rejected
+      FROM d LEFT JOIN keys k ON d.mid = k.member_id GROUP BY 1)
+SELECT f.source_file, exported_at, first_arrival,
+       CAST(floor((epoch_us(first_arrival) - epoch_us(exported_at)) / 60000000.0) AS BIGINT) AS lag_minutes,
+       deliveries, lines, updates, inserts, rejected
+FROM f JOIN c USING (source_file)
+"""
+
+REPLAYED_MASTER_SQL = f"""
+master AS ({INITIAL_LOAD_SQL}), {GOOD_LINES_SQL}, {NET_CHANGES_SQL},
+replayed AS (
+  SELECT m.member_id, {", ".join(f"coalesce(n.{c}, m.{c}) AS {c}" for c in VALUE_COLUMNS)}
+  FROM master m LEFT JOIN net n ON m.member_id = n.member_id
+  UNION ALL
+  SELECT member_id, {", ".join(VALUE_COLUMNS)} FROM net n
+  WHERE NOT EXISTS (SELECT 1 FROM master m WHERE m.member_id = n.member_id))
+"""
+
+INCREMENT_REPLAY_SQL = f"WITH {REPLAYED_MASTER_SQL} SELECT * FROM replayed"
+
+MASTER_AS_OF_SQL = INCREMENT_REPLAY_SQL.replace(
+    "FROM member_increments ORDER BY", "FROM member_increments WHERE exported_at <= TIMESTAMPTZ '2017-02-15 00:00:00+00' ORDER BY"
+)
+
+_CHANGED = " UNION ALL ".join(
+    f"SELECT b.member_id, '{c}' AS \"column\", 'update' AS change, CAST(a.{c} AS VARCHAR) AS old_value, "
+    f"CAST(b.{c} AS VARCHAR) AS new_value FROM replayed b JOIN master a ON a.member_id = b.member_id "
+    f"WHERE a.{c} IS DISTINCT FROM b.{c}"
+    for c in VALUE_COLUMNS
+)
+
+MASTER_CHANGE_LOG_SQL = f"""
+WITH {REPLAYED_MASTER_SQL}
+{_CHANGED}
+UNION ALL
+SELECT member_id, '*', 'insert', NULL, NULL FROM replayed b
+WHERE NOT EXISTS (SELECT 1 FROM master a WHERE a.member_id = b.member_id)
+"""

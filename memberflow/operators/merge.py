@@ -49,3 +49,16 @@ def upsert(master: DataFrame, increment: DataFrame, key: str) -> DataFrame:
     master_only = master.join(inc_keys, F.col(key) == F.col("_k"), "left_anti").select(m_cols)
     inc_only = inc.join(master_keys, F.col(key) == F.col("_k"), "left_anti").select(m_cols)
     return matched.unionByName(master_only).unionByName(inc_only)
+
+
+# Reference SQL (DuckDB): the text snapshot merged with the text increment lines.
+_COLS = [
+    "member_id", "name", "email", "joined", "ip_address", "posts", "bday_day", "bday_month",
+    "bday_year", "members_profile_views", "referred_by",
+]
+UPSERT_BY_KEY_SQL = f"""
+SELECT {", ".join(f"CASE WHEN m._m IS NOT NULL AND i._i IS NOT NULL THEN coalesce(i.{c}, m.{c}) "
+                  f"WHEN i._i IS NULL THEN m.{c} ELSE i.{c} END AS {c}" for c in _COLS)}
+FROM (SELECT {", ".join(_COLS)}, 1 AS _m FROM member_seed) m
+FULL OUTER JOIN (SELECT {", ".join(_COLS)}, 1 AS _i FROM member_increments) i ON m.member_id = i.member_id
+"""

@@ -9,7 +9,8 @@ from memberflow.functions.birthday import birthday_status
 from memberflow.functions.email import email_domain, email_provider, repair_email
 from memberflow.functions.ip import ip_class, ip_first_octet, is_class_c
 from memberflow.functions.time import epoch_year
-from memberflow.operators.cleaning import with_provider_class
+from memberflow.operators.cleaning import MEMBERS_CLASSIFIED_SQL, with_provider_class
+from memberflow.operators.reports import CLASS_C_LABEL_SQL, IP_CLASS_SQL, OCTET_VALUE_SQL, UTC_YEAR_SQL
 
 
 def member_profile(members: DataFrame) -> DataFrame:
@@ -159,3 +160,59 @@ def domain_typo_candidates(domains: DataFrame, min_addresses: int = 1000, max_di
     return pairs.select("tld", "suggested", dist.cast("int").alias("distance"), "addresses").where(
         F.col("distance") <= max_distance
     )
+
+
+# Reference SQL (DuckDB) over forum_members.
+
+MEMBER_PROFILE_SQL = MEMBERS_CLASSIFIED_SQL + f"""
+, referred AS (SELECT referred_by, count(*) AS n FROM forum_members WHERE referred_by IS NOT NULL GROUP BY 1)
+SELECT m.member_id, m.provider, m.tld, {UTC_YEAR_SQL.replace("joined", "m.joined")} AS year_joined,
+  CASE WHEN m.bday_day IS NULL OR m.bday_month IS NULL OR m.bday_year IS NULL THEN 'null'
+       WHEN m.bday_day = 0 AND m.bday_month = 0 AND m.bday_year = 0 THEN 'unset'
+       WHEN m.bday_day BETWEEN 1 AND 31 AND m.bday_month BETWEEN 1 AND 12 AND m.bday_year > 0 THEN 'valid'
+       ELSE 'invalid' END AS birthday_status,
+  CASE WHEN m.ip_address IS NOT NULL AND m.ip_address <> '' THEN
+    {IP_CLASS_SQL.format(v=OCTET_VALUE_SQL.format(o="split_part(m.ip_address, '.', 1)"))} END AS ip_class,
+  r.member_id AS referrer_id, r.name AS referrer_name, coalesce(c.n, 0) AS referred
+FROM members_classified m
+LEFT JOIN forum_members r ON m.referred_by = r.member_id
+LEFT JOIN referred c ON c.referred_by = m.member_id
+"""
+
+CLASS_C_SHARE_BY_PROVIDER_SQL = MEMBERS_CLASSIFIED_SQL + f"""
+SELECT coalesce(provider, 'Rejected') AS provider, count(*) AS members,
+       count(*) FILTER (WHERE ({CLASS_C_LABEL_SQL}) IS NOT NULL) AS class_c,
+       count(*) FILTER (WHERE ({CLASS_C_LABEL_SQL}) IS NOT NULL) / count(*) AS share
+FROM members_classified GROUP BY 1
+"""
+
+TOP_POSTERS_PER_PROVIDER_SQL = MEMBERS_CLASSIFIED_SQL + """
+SELECT provider, member_id, name, posts, rank_ FROM (
+  SELECT coalesce(provider, 'Rejected') AS provider, member_id, name, posts,
+         CAST(rank() OVER (PARTITION BY coalesce(provider, 'Rejected') ORDER BY posts DESC) AS INTEGER) AS rank_
+  FROM members_classified WHERE posts IS NOT NULL) WHERE rank_ <= 3
+"""
+
+REFERRAL_EFFECT_ON_POSTS_SQL = f"""
+SELECT {UTC_YEAR_SQL.replace("joined", "m.joined")} AS year_joined,
+       (m.referred_by <> 0 AND r.member_id IS NOT NULL) AS referred,
+       count(*) AS members, avg(m.posts) AS avg_posts, avg(m.members_profile_views) AS avg_profile_views
+FROM forum_members m LEFT JOIN forum_members r ON m.referred_by = r.member_id AND m.referred_by <> 0
+WHERE m.joined IS NOT NULL GROUP BY 1, 2
+"""
+
+SHARED_IP_ADDRESSES_SQL = """
+SELECT trim(ip_address) AS ip_address, count(*) AS members, min(member_id) AS first_member_id,
+       CAST(sum(posts) AS BIGINT) AS total_posts
+FROM forum_members
+WHERE ip_address IS NOT NULL AND trim(ip_address) <> '' AND lower(trim(ip_address)) <> 'unknown'
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+DUPLICATE_EMAIL_ACCOUNTS_SQL = MEMBERS_CLASSIFIED_SQL + """
+, a AS (SELECT member_id, lower(trim(corrected_email)) AS address FROM members_classified
+        WHERE corrected_email IS NOT NULL)
+SELECT member_id, address, count(*) OVER (PARTITION BY address) AS accounts,
+       min(member_id) OVER (PARTITION BY address) AS first_member_id
+FROM a QUALIFY count(*) OVER (PARTITION BY address) >= 2
+"""

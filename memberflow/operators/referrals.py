@@ -80,3 +80,36 @@ def unresolved_referrals(members: DataFrame) -> DataFrame:
         .join(ids, F.col("referred_by") == F.col("_rid"), "left_anti")
         .select("member_id", "referred_by")
     )
+
+
+# Reference SQL (DuckDB) over forum_members.
+REFERRAL_PAIRS_SQL = """
+SELECT m.member_id, m.name, m.referred_by, r.name AS referred_by_name
+FROM forum_members m JOIN forum_members r ON m.referred_by = r.member_id
+WHERE m.referred_by <> 0
+"""
+
+REFERRAL_COUNTS_SQL = f"""
+SELECT referred_by_name, count(*) AS no_of_people_referred FROM ({REFERRAL_PAIRS_SQL}) p
+GROUP BY referred_by_name ORDER BY no_of_people_referred DESC, referred_by_name ASC NULLS LAST
+"""
+
+REFERRAL_COUNTS_BY_ID_SQL = f"""
+WITH c AS (SELECT r.member_id AS referrer_id, any_value(r.name) AS referrer_name, count(*) AS referred,
+                  CAST(sum(m.posts) AS BIGINT) AS referred_posts
+           FROM forum_members m JOIN forum_members r ON m.referred_by = r.member_id
+           WHERE m.referred_by <> 0 GROUP BY r.member_id)
+SELECT referrer_id, referrer_name, referred, referred_posts,
+       CAST(rank() OVER (ORDER BY referred DESC) AS INTEGER) AS rank_ FROM c
+"""
+
+TOP_REFERRERS_SQL = f"""
+SELECT referrer_id, referrer_name, referred, rank_ FROM ({REFERRAL_COUNTS_BY_ID_SQL}) WHERE rank_ <= 10
+ORDER BY rank_, referrer_id
+"""
+
+UNRESOLVED_REFERRALS_SQL = """
+SELECT member_id, referred_by FROM forum_members m
+WHERE referred_by IS NOT NULL AND referred_by <> 0
+  AND NOT EXISTS (SELECT 1 FROM forum_members r WHERE r.member_id = m.referred_by)
+"""

@@ -16,7 +16,7 @@ from memberflow.functions.birthday import birthday_status, valid_birthday
 from memberflow.functions.email import BIG_PROVIDERS, OTHERS
 from memberflow.functions.ip import class_c_label, ip_class, ip_first_octet, ip_prefix_label
 from memberflow.functions.time import epoch_month_start, epoch_year
-from memberflow.operators.cleaning import with_provider_class
+from memberflow.operators.cleaning import MEMBERS_CLASSIFIED_SQL, with_provider_class
 from memberflow.operators.ranking import extreme_groups, sort_by_measure
 
 LARGE_DOMAIN_THRESHOLD = 10000
@@ -248,3 +248,138 @@ def lower_quantile(df: DataFrame, keys: list[str], value: str, q: float, name: s
         running.where((F.col("_run") >= target) & (F.col("_run") - F.col("_c") < target))
         .select(*keys, F.col(value).alias(name))
     )
+
+
+# Reference SQL (DuckDB) for the reports, over forum_members.
+UTC_YEAR_SQL = "CAST(year(epoch_ms(joined * 1000)) AS INTEGER)"
+VALID_BIRTHDAY_SQL = "(bday_day BETWEEN 1 AND 31 AND bday_month BETWEEN 1 AND 12 AND bday_year > 0)"
+FIRST_OCTET_SQL = "split_part(ip_address, '.', 1)"
+OCTET_VALUE_SQL = (
+    "CASE WHEN regexp_matches(trim({o}, ' \t'), '^[+-]?[0-9]+\\z') "
+    "THEN TRY_CAST(trim({o}, ' \t') AS DECIMAL(38,0)) END"
+)
+CLASS_C_LABEL_SQL = (
+    f"CASE WHEN {OCTET_VALUE_SQL.format(o=FIRST_OCTET_SQL)} BETWEEN 192 AND 223 "
+    f"THEN {FIRST_OCTET_SQL} || '.x.x.x' END"
+)
+IP_PREFIX_SQL = (
+    "CASE WHEN ip_address IS NOT NULL AND ip_address <> '' "
+    "THEN array_to_string(string_split(ip_address, '.')[1:3], '.') || '.x' END"
+)
+IP_CLASS_SQL = """CASE
+  WHEN {v} BETWEEN 0 AND 127 THEN 'A' WHEN {v} BETWEEN 128 AND 191 THEN 'B'
+  WHEN {v} BETWEEN 192 AND 223 THEN 'C' WHEN {v} BETWEEN 224 AND 239 THEN 'D'
+  WHEN {v} BETWEEN 240 AND 255 THEN 'E' ELSE 'invalid' END"""
+
+MOST_FREQUENT_BIRTH_DAY_SQL = f"""
+WITH c AS (SELECT bday_day, count(*) AS n FROM forum_members WHERE {VALID_BIRTHDAY_SQL} GROUP BY bday_day)
+SELECT bday_day FROM c WHERE n = (SELECT max(n) FROM c) ORDER BY bday_day
+"""
+
+LEAST_FREQUENT_BIRTH_MONTH_SQL = f"""
+WITH c AS (SELECT bday_month, count(*) AS n FROM forum_members WHERE {VALID_BIRTHDAY_SQL} GROUP BY bday_month)
+SELECT bday_month FROM c WHERE n = (SELECT min(n) FROM c) ORDER BY bday_month
+"""
+
+PEAK_SIGNUP_YEAR_SQL = f"""
+WITH c AS (SELECT {UTC_YEAR_SQL} AS year_joined, count(*) AS n FROM forum_members
+           WHERE joined IS NOT NULL GROUP BY 1)
+SELECT year_joined FROM c WHERE n = (SELECT max(n) FROM c) ORDER BY year_joined
+"""
+
+SIGNUP_YEAR_COUNTS_SQL = f"""
+SELECT {UTC_YEAR_SQL} AS year_joined, count(*) AS signups
+FROM forum_members WHERE joined IS NOT NULL GROUP BY 1
+"""
+
+CLASS_C_BY_FIRST_OCTET_SQL = f"""
+SELECT ipClassC, count(*) AS count_octet1 FROM (SELECT {CLASS_C_LABEL_SQL} AS ipClassC FROM forum_members)
+WHERE ipClassC IS NOT NULL GROUP BY ipClassC ORDER BY count_octet1 DESC, ipClassC ASC NULLS LAST
+"""
+
+IP_PREFIX_FREQUENCY_SQL = f"""
+SELECT octet13, count(*) AS occurrence FROM (SELECT {IP_PREFIX_SQL} AS octet13 FROM forum_members)
+WHERE octet13 IS NOT NULL GROUP BY octet13 ORDER BY occurrence DESC, octet13 ASC NULLS LAST
+"""
+
+IP_FIRST_OCTET_COUNTS_SQL = f"""
+SELECT octet, {IP_CLASS_SQL.format(v=OCTET_VALUE_SQL.format(o="octet"))} AS ip_class, members
+FROM (SELECT {FIRST_OCTET_SQL} AS octet, count(*) AS members FROM forum_members
+      WHERE ip_address IS NOT NULL AND ip_address <> '' GROUP BY 1)
+"""
+
+BIRTH_DAY_HISTOGRAM_SQL = f"""
+WITH c AS (SELECT bday_day, count(*) AS n FROM forum_members WHERE {VALID_BIRTHDAY_SQL} GROUP BY bday_day),
+d AS (SELECT CAST(range AS INTEGER) AS bday_day FROM range(1, 32)),
+h AS (SELECT d.bday_day, coalesce(c.n, 0) AS birthdays FROM d LEFT JOIN c USING (bday_day))
+SELECT bday_day, birthdays, birthdays = (SELECT max(birthdays) FROM h) AND birthdays > 0 AS is_max
+FROM h ORDER BY bday_day
+"""
+
+BIRTH_MONTH_HISTOGRAM_SQL = f"""
+WITH c AS (SELECT bday_month, count(*) AS n FROM forum_members WHERE {VALID_BIRTHDAY_SQL} GROUP BY bday_month),
+d AS (SELECT CAST(range AS INTEGER) AS bday_month FROM range(1, 13)),
+h AS (SELECT d.bday_month, coalesce(c.n, 0) AS birthdays FROM d LEFT JOIN c USING (bday_month))
+SELECT bday_month, birthdays,
+  coalesce(birthdays > 0 AND birthdays = (SELECT min(birthdays) FROM h WHERE birthdays > 0), false) AS is_min
+FROM h ORDER BY bday_month
+"""
+
+BIRTHDAY_VALIDITY_SUMMARY_SQL = f"""
+SELECT CASE WHEN bday_day IS NULL OR bday_month IS NULL OR bday_year IS NULL THEN 'null'
+            WHEN bday_day = 0 AND bday_month = 0 AND bday_year = 0 THEN 'unset'
+            WHEN {VALID_BIRTHDAY_SQL} THEN 'valid' ELSE 'invalid' END AS status,
+       count(*) AS members
+FROM forum_members GROUP BY 1
+"""
+
+SIGNUPS_BY_MONTH_SQL = """
+WITH m AS (SELECT CAST(date_trunc('month', epoch_ms(joined * 1000)) AS DATE) AS month, count(*) AS n
+           FROM forum_members WHERE joined IS NOT NULL GROUP BY 1),
+s AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM m),
+f AS (SELECT s.month, coalesce(m.n, 0) AS signups FROM s LEFT JOIN m USING (month))
+SELECT month, signups, CAST(sum(signups) OVER (ORDER BY month) AS BIGINT) AS members_to_date FROM f ORDER BY month
+"""
+
+POSTS_BY_SIGNUP_YEAR_SQL = f"""
+SELECT {UTC_YEAR_SQL} AS year_joined, count(*) AS members, count(*) FILTER (WHERE posts > 0) AS posters,
+       CAST(sum(posts) AS BIGINT) AS posts_total, avg(posts) AS avg_posts,
+       CAST(quantile_disc(posts, 0.5) AS INTEGER) AS median_posts
+FROM forum_members WHERE joined IS NOT NULL GROUP BY 1
+"""
+
+
+_CLEANED = MEMBERS_CLASSIFIED_SQL + ", cleaned AS (SELECT * FROM members_classified WHERE corrected_email IS NOT NULL)\n"
+
+EDU_GOV_COUNTS_SQL = _CLEANED + """
+SELECT provider, count(*) AS eduGov_Count FROM cleaned
+WHERE (contains(tld, 'gov') OR contains(tld, 'edu')) AND provider <> 'Others'
+GROUP BY provider ORDER BY eduGov_Count DESC, provider ASC NULLS LAST
+"""
+
+LARGE_EMAIL_DOMAINS_SQL = _CLEANED + """
+SELECT tld, count(*) AS tld_count FROM cleaned GROUP BY tld HAVING count(*) > 10000
+ORDER BY tld_count DESC, tld ASC NULLS LAST
+"""
+
+POSTS_BY_PROVIDER_SQL = _CLEANED + """
+SELECT provider, CAST(sum(posts) AS BIGINT) AS posts_count FROM cleaned
+WHERE provider IN ('Gmail', 'Yahoo', 'Hotmail') GROUP BY provider
+ORDER BY posts_count DESC, provider ASC NULLS LAST
+"""
+
+PROVIDER_MEMBER_COUNTS_SQL = _CLEANED + """
+SELECT provider, count(*) AS members, CAST(sum(posts) AS BIGINT) AS posts_total, avg(posts) AS avg_posts
+FROM cleaned GROUP BY provider
+"""
+
+DOMAIN_COUNTS_SQL = _CLEANED + """
+SELECT tld, any_value(provider) AS provider, count(*) AS addresses, CAST(sum(posts) AS BIGINT) AS posts_total
+FROM cleaned GROUP BY tld
+"""
+
+SIGNUPS_BY_YEAR_AND_PROVIDER_SQL = MEMBERS_CLASSIFIED_SQL + f"""
+, c AS (SELECT {UTC_YEAR_SQL} AS year_joined, coalesce(provider, 'Rejected') AS provider, count(*) AS signups
+        FROM members_classified WHERE joined IS NOT NULL GROUP BY 1, 2)
+SELECT year_joined, provider, signups, signups / sum(signups) OVER (PARTITION BY year_joined) AS share FROM c
+"""

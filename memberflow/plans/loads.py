@@ -13,7 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from memberflow.operators.conversion import split_converted
+from memberflow.operators.conversion import (
+    CONVERSION_PROBLEM_SQL,
+    INITIAL_LOAD_SQL,
+    TYPED_MEMBER_COLUMNS_SQL,
+    split_converted,
+)
 from memberflow.operators.merge import upsert
 from memberflow.schema import MEMBER_COLUMNS
 from memberflow.sources.catalog import write_table_version
@@ -88,3 +93,21 @@ def load_with_counts(
     return spark.createDataFrame(
         [("initial", first.row_count), ("after_increment", second.row_count)], "stage string, row_count bigint"
     )
+
+
+# Reference SQL (DuckDB) for the loads over member_seed and member_increments.
+_VALUES = [c for c in MEMBER_COLUMNS if c != "member_id"]
+
+INCREMENTAL_LOAD_SQL = f"""
+WITH m AS ({INITIAL_LOAD_SQL}),
+i AS (SELECT {TYPED_MEMBER_COLUMNS_SQL} FROM member_increments WHERE ({CONVERSION_PROBLEM_SQL}) IS NULL)
+SELECT coalesce(i.member_id, m.member_id) AS member_id,
+       {", ".join(f"coalesce(i.{c}, m.{c}) AS {c}" for c in _VALUES)}
+FROM i FULL OUTER JOIN m ON i.member_id = m.member_id
+"""
+
+LOAD_WITH_COUNTS_SQL = f"""
+SELECT 'initial' AS stage, (SELECT count(*) FROM ({INITIAL_LOAD_SQL})) AS row_count
+UNION ALL
+SELECT 'after_increment', (SELECT count(*) FROM ({INCREMENTAL_LOAD_SQL}))
+"""

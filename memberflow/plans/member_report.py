@@ -138,3 +138,55 @@ def report_drift(export_reports: DataFrame, master_reports: DataFrame) -> DataFr
         "value_master",
         (F.coalesce("value_master", F.lit(0)) - F.coalesce("value_export", F.lit(0))).cast("long").alias("delta"),
     )
+
+
+# Reference SQL (DuckDB) for the stacked report and its top rows, over forum_members.
+def _tabular_sql() -> dict[str, str]:
+    from memberflow.operators import referrals as r
+    from memberflow.operators import reports as s
+
+    return {
+        "edu_gov_counts": s.EDU_GOV_COUNTS_SQL,
+        "large_email_domains": s.LARGE_EMAIL_DOMAINS_SQL,
+        "posts_by_provider": s.POSTS_BY_PROVIDER_SQL,
+        "class_c_by_first_octet": s.CLASS_C_BY_FIRST_OCTET_SQL,
+        "ip_prefix_frequency": s.IP_PREFIX_FREQUENCY_SQL,
+        "referral_counts": r.REFERRAL_COUNTS_SQL,
+    }
+
+
+def _stacked_sql() -> str:
+    from memberflow.operators import reports as s
+
+    parts = [
+        f"""SELECT 'most_frequent_birth_day' AS report, CAST(bday_day AS VARCHAR) AS item, n AS value FROM (
+              SELECT bday_day, count(*) AS n FROM forum_members WHERE {s.VALID_BIRTHDAY_SQL} GROUP BY 1)
+            QUALIFY n = max(n) OVER ()""",
+        f"""SELECT 'least_frequent_birth_month', CAST(bday_month AS VARCHAR), n FROM (
+              SELECT bday_month, count(*) AS n FROM forum_members WHERE {s.VALID_BIRTHDAY_SQL} GROUP BY 1)
+            QUALIFY n = min(n) OVER ()""",
+        f"""SELECT 'peak_signup_year', CAST(y AS VARCHAR), n FROM (
+              SELECT {s.UTC_YEAR_SQL} AS y, count(*) AS n FROM forum_members WHERE joined IS NOT NULL GROUP BY 1)
+            QUALIFY n = max(n) OVER ()""",
+    ]
+    for name, sql in _tabular_sql().items():
+        _, key, measure = TABULAR_REPORTS[name]
+        body = sql.strip()
+        parts.append(f"SELECT '{name}', CAST({key} AS VARCHAR), CAST({measure} AS BIGINT) FROM ({body})")
+    return "\nUNION ALL\n".join(f"({p})" for p in parts)
+
+
+def _top_rows_sql() -> str:
+    parts = []
+    for name, sql in _tabular_sql().items():
+        _, key, measure = TABULAR_REPORTS[name]
+        parts.append(
+            f"""SELECT '{name}' AS report, CAST(row_number() OVER (ORDER BY {measure} DESC, {key} ASC NULLS LAST) AS INTEGER) AS position,
+                       CAST({key} AS VARCHAR) AS item, CAST({measure} AS BIGINT) AS value
+                FROM ({sql.strip()}) QUALIFY position <= {TOP_ROWS[name]}"""
+        )
+    return "\nUNION ALL\n".join(f"({p})" for p in parts)
+
+
+MEMBER_REPORT_SQL = _stacked_sql()
+REPORT_TOP_ROWS_SQL = _top_rows_sql()
