@@ -7,9 +7,10 @@ graph is a forest whose roots may be replaced by cycles.
 
 All walks use pointer jumping: each round joins the node table with
 itself on the current pointer, so a chain of length d is resolved in about
-log2(d) rounds rather than d.  Rounds are checkpointed to the session's
-checkpoint folder, which keeps the plans short and lets a lost executor
-recompute one round instead of the whole walk.  Subtree sizes and heights
+log2(d) rounds rather than d.  Every round is written to a fresh folder under
+the session's shared checkpoint folder and read back, which keeps the plans
+short and lets a lost executor recompute one round instead of the whole
+walk.  Subtree sizes and heights
 use binary lifting: every member adds itself to the log-many ancestor
 ranges that cover its path, and the ranges are pushed down level by level.
 Member ids are assumed unique, as in the member export.
@@ -20,11 +21,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from memberflow.session import shared_root
+from memberflow.session import materialize, shared_root
 
 
 def _ckpt(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return materialize(df, "referral-graph")
 
 
 def referral_edges(members: DataFrame) -> DataFrame:

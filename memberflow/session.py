@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,3 +29,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 def unique_suffix() -> str:
     return uuid.uuid4().hex[:10]
+
+
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared root and read it back.
+
+    Iterative jobs use this between rounds: the next round starts from
+    stored files, so its plan stays short (no lineage, no inherited
+    constraints) and a lost executor recomputes one round, not all of them.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
