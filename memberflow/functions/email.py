@@ -17,10 +17,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole-text patterns; (?s) lets '.' cross line breaks inside a value.
-ONLY_AT_TAIL = r"(?s)^[^@]*@+\z"
-LAST_GAP = r"(?s)^(.*@)[^@]*@([^@]*)\z"
-
 # Provider names for the three brands, matched as substrings of the domain.
 BRANDS = [("gmail", "Gmail"), ("yahoo", "Yahoo"), ("hotmail", "Hotmail")]
 BIG_PROVIDERS = ["Gmail", "Yahoo", "Hotmail"]
@@ -32,14 +28,26 @@ def _at_count(email: Column) -> Column:
     return F.length(email) - F.length(F.replace(email, F.lit("@"), F.lit("")))
 
 
+def _only_at_tail(email: Column, ats: Column) -> Column:
+    """True when everything from the first '@' on is '@' (all '@' sit in that tail)."""
+    return (ats > 0) & (F.length(email) - F.instr(email, "@") + 1 == ats)
+
+
 def repair_email(email: Column) -> Column:
-    """The corrected address, or NULL when the address is rejected."""
+    """The corrected address, or NULL when the address is rejected.
+
+    Written with plain string functions (no regular expression), so the
+    rules stay cheap wherever the optimizer inlines them.  With n >= 2
+    '@', the text before the (n-1)-th '@' is joined by '@' to the text
+    after the last one.
+    """
     ats = _at_count(email)
-    after_first_at = F.substring_index(email, "@", -1)
+    head = F.call_function("substring_index", email, F.lit("@"), ats - 1)
+    after_last = F.substring_index(email, "@", -1)
     return (
-        F.when(email.isNull() | email.rlike(ONLY_AT_TAIL), F.lit(None).cast("string"))
-        .when(ats >= 2, F.regexp_replace(email, LAST_GAP, "$1$2"))
-        .when((ats == 1) & (F.instr(after_first_at, ".") > 0), email)
+        F.when(email.isNull() | _only_at_tail(email, ats), F.lit(None).cast("string"))
+        .when(ats >= 2, F.concat(head, F.lit("@"), after_last))
+        .when((ats == 1) & (F.instr(after_last, ".") > 0), email)
     )
 
 
@@ -48,7 +56,7 @@ def email_rejection_reason(email: Column) -> Column:
     ats = _at_count(email)
     return (
         F.when(email.isNull(), F.lit("null"))
-        .when(email.rlike(ONLY_AT_TAIL), F.lit("only_at"))
+        .when(_only_at_tail(email, ats), F.lit("only_at"))
         .when(ats == 0, F.lit("no_at"))
         .when((ats == 1) & (F.instr(F.substring_index(email, "@", -1), ".") == 0), F.lit("no_dot"))
     )

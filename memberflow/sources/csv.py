@@ -13,16 +13,22 @@ from pyspark.sql import types as T
 from memberflow.schema import MEMBER_SCHEMA, cast_by_name, normalize_headers
 
 
+def _reader(spark: SparkSession):
+    return (
+        spark.read.option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
+
+
 def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
-    """Every column as a string, with trimmed header names."""
-    return normalize_headers(spark.read.option("header", True).csv(path))
+    """Every column as a string, with trimmed header names; blanks inside values are kept."""
+    return normalize_headers(_reader(spark).csv(path))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Types inferred from the data (an extra pass), with trimmed header names."""
-    return normalize_headers(
-        spark.read.option("header", True).option("inferSchema", True).csv(path)
-    )
+    return normalize_headers(_reader(spark).option("inferSchema", True).csv(path))
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType = MEMBER_SCHEMA) -> DataFrame:
@@ -41,6 +47,7 @@ def write_csv(df: DataFrame, path: str, header_padding: str = "") -> None:
         df.toDF(*names)
         .write.mode("overwrite")
         .option("header", True)
-        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
