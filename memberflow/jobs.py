@@ -58,7 +58,7 @@ def _published(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
     """Compute one tabular report, replace its table, and read the table back."""
     members = forum_members(spark, data_dir)
     table, key, measure = report_plan.TABULAR_REPORTS[report]
-    df = report_plan.tabular_reports(members)[report]
+    df = report_plan.tabular_reports(members, ordered=False)[report]
     root = new_run_dir(spark, report)
     db = _database(spark, root)
     from memberflow.sources.catalog import publish_reports

@@ -14,13 +14,26 @@ from memberflow.functions.email import (
 )
 
 
+def with_corrected_email(members: DataFrame) -> DataFrame:
+    """Add ``corrected_email`` (NULL when rejected), computed exactly once per row.
+
+    The value is produced by a generator (``inline`` of a one-element
+    array), which the optimizer does not push filters through; a filter on
+    the domain or provider above it is therefore rewritten in terms of the
+    stored ``corrected_email`` column instead of repeating the repair rules
+    for every reference.
+    """
+    one = F.array(F.struct(repair_email(F.col("email")).alias("corrected_email")))
+    return members.select("*", F.inline(one))
+
+
 def clean_emails(members: DataFrame) -> DataFrame:
     """Repaired addresses with domain and provider; rejected addresses dropped.
 
     One row per accepted member row (duplicates kept):
     ``email, posts, corrected_email, tld, provider``.
     """
-    corrected = members.select("email", "posts", repair_email(F.col("email")).alias("corrected_email"))
+    corrected = with_corrected_email(members.select("email", "posts"))
     return (
         corrected.where(F.col("corrected_email").isNotNull())
         .withColumn("tld", email_domain(F.col("corrected_email")))
@@ -30,9 +43,8 @@ def clean_emails(members: DataFrame) -> DataFrame:
 
 def email_classification(members: DataFrame) -> DataFrame:
     """Every member with its repaired address, domain and provider (NULL when rejected)."""
-    c = repair_email(F.col("email"))
     return (
-        members.select("member_id", "email", c.alias("corrected_email"))
+        with_corrected_email(members.select("member_id", "email"))
         .withColumn("tld", email_domain(F.col("corrected_email")))
         .withColumn("provider", email_provider(F.col("tld")))
         .withColumn("accepted", F.col("corrected_email").isNotNull())
@@ -49,8 +61,10 @@ def rejected_emails(members: DataFrame) -> DataFrame:
 
 def with_provider_class(members: DataFrame, column: str = "provider") -> DataFrame:
     """Add the member's provider class, ``Rejected`` for rejected addresses."""
-    provider = email_provider(email_domain(repair_email(F.col("email"))))
-    return members.withColumn(column, F.coalesce(provider, F.lit(REJECTED)))
+    provider = email_provider(email_domain(F.col("corrected_email")))
+    return with_corrected_email(members).withColumn(column, F.coalesce(provider, F.lit(REJECTED))).drop(
+        "corrected_email"
+    )
 
 
 # Reference SQL (DuckDB) for the cleaning rules, over a table or view named

@@ -38,7 +38,7 @@ def _per_referrer(members: DataFrame) -> DataFrame:
     )
 
 
-def referral_counts(members: DataFrame) -> DataFrame:
+def referral_counts(members: DataFrame, ordered: bool = True) -> DataFrame:
     """People referred per referrer name; namesakes merge, a NULL name is its own group."""
     per_id = _per_referrer(members)
     r = _referrers(members)
@@ -47,7 +47,7 @@ def referral_counts(members: DataFrame) -> DataFrame:
         .groupBy("referred_by_name")
         .agg(F.sum("referred").cast("long").alias("no_of_people_referred"))
     )
-    return sort_by_measure(out, "no_of_people_referred", "referred_by_name")
+    return sort_by_measure(out, "no_of_people_referred", "referred_by_name") if ordered else out
 
 
 def referral_counts_by_id(members: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Member reports: birthdays, sign-ups, e-mail providers, IP ranges.
 
 Tabular reports return ``key, measure`` rows in a repeatable order:
-measure descending, then key ascending with NULL keys last.  Every
+measure descending, then key ascending with NULL keys last (``ordered=False``
+skips the global sort, for writing tables).  Every
 aggregate is a plain ``groupBy``, so Spark combines partial counts on the
 map side before the shuffle; a hot key such as one dominant e-mail domain
 is reduced to one row per task before it moves.
@@ -59,7 +60,7 @@ def peak_signup_year(members: DataFrame, zone: str = "UTC") -> DataFrame:
     return extreme_groups(signup_year_counts(members, zone), "year_joined", "signups", largest=True)
 
 
-def edu_gov_counts(cleaned: DataFrame) -> DataFrame:
+def edu_gov_counts(cleaned: DataFrame, ordered: bool = True) -> DataFrame:
     """Members per provider among education and government domains.
 
     Brands outrank suffixes, so a Yahoo domain ending in ``.edu`` counts
@@ -71,30 +72,30 @@ def edu_gov_counts(cleaned: DataFrame) -> DataFrame:
         .groupBy("provider")
         .agg(F.count(F.lit(1)).alias("eduGov_Count"))
     )
-    return sort_by_measure(out, "eduGov_Count", "provider")
+    return sort_by_measure(out, "eduGov_Count", "provider") if ordered else out
 
 
-def large_email_domains(cleaned: DataFrame, threshold: int = LARGE_DOMAIN_THRESHOLD) -> DataFrame:
+def large_email_domains(cleaned: DataFrame, threshold: int = LARGE_DOMAIN_THRESHOLD, ordered: bool = True) -> DataFrame:
     """Domains with strictly more than ``threshold`` cleaned addresses."""
     out = (
         cleaned.groupBy("tld")
         .agg(F.count(F.lit(1)).alias("tld_count"))
         .where(F.col("tld_count") > threshold)
     )
-    return sort_by_measure(out, "tld_count", "tld")
+    return sort_by_measure(out, "tld_count", "tld") if ordered else out
 
 
-def posts_by_provider(cleaned: DataFrame) -> DataFrame:
+def posts_by_provider(cleaned: DataFrame, ordered: bool = True) -> DataFrame:
     """Total posts for each of Gmail, Yahoo and Hotmail that has rows."""
     out = (
         cleaned.where(F.col("provider").isin(BIG_PROVIDERS))
         .groupBy("provider")
         .agg(F.sum("posts").cast("long").alias("posts_count"))
     )
-    return sort_by_measure(out, "posts_count", "provider")
+    return sort_by_measure(out, "posts_count", "provider") if ordered else out
 
 
-def class_c_by_first_octet(members: DataFrame) -> DataFrame:
+def class_c_by_first_octet(members: DataFrame, ordered: bool = True) -> DataFrame:
     """Class C addresses per first octet, labelled like ``193.x.x.x``."""
     out = (
         members.select(class_c_label(F.col("ip_address")).alias("ipClassC"))
@@ -102,10 +103,10 @@ def class_c_by_first_octet(members: DataFrame) -> DataFrame:
         .groupBy("ipClassC")
         .agg(F.count(F.lit(1)).alias("count_octet1"))
     )
-    return sort_by_measure(out, "count_octet1", "ipClassC")
+    return sort_by_measure(out, "count_octet1", "ipClassC") if ordered else out
 
 
-def ip_prefix_frequency(members: DataFrame) -> DataFrame:
+def ip_prefix_frequency(members: DataFrame, ordered: bool = True) -> DataFrame:
     """Rows per first-three-octet prefix, labelled like ``10.1.2.x``."""
     out = (
         members.select(ip_prefix_label(F.col("ip_address")).alias("octet13"))
@@ -113,7 +114,7 @@ def ip_prefix_frequency(members: DataFrame) -> DataFrame:
         .groupBy("octet13")
         .agg(F.count(F.lit(1)).alias("occurrence"))
     )
-    return sort_by_measure(out, "occurrence", "octet13")
+    return sort_by_measure(out, "occurrence", "octet13") if ordered else out
 
 
 def ip_first_octet_counts(members: DataFrame) -> DataFrame:

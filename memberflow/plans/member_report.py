@@ -39,15 +39,17 @@ TOP_ROWS = {
 }
 
 
-def tabular_reports(members: DataFrame, threshold: int = reports.LARGE_DOMAIN_THRESHOLD) -> dict[str, DataFrame]:
+def tabular_reports(
+    members: DataFrame, threshold: int = reports.LARGE_DOMAIN_THRESHOLD, ordered: bool = True
+) -> dict[str, DataFrame]:
     cleaned = clean_emails(members)
     return {
-        "edu_gov_counts": reports.edu_gov_counts(cleaned),
-        "large_email_domains": reports.large_email_domains(cleaned, threshold),
-        "posts_by_provider": reports.posts_by_provider(cleaned),
-        "class_c_by_first_octet": reports.class_c_by_first_octet(members),
-        "ip_prefix_frequency": reports.ip_prefix_frequency(members),
-        "referral_counts": referrals.referral_counts(members),
+        "edu_gov_counts": reports.edu_gov_counts(cleaned, ordered),
+        "large_email_domains": reports.large_email_domains(cleaned, threshold, ordered),
+        "posts_by_provider": reports.posts_by_provider(cleaned, ordered),
+        "class_c_by_first_octet": reports.class_c_by_first_octet(members, ordered),
+        "ip_prefix_frequency": reports.ip_prefix_frequency(members, ordered),
+        "referral_counts": referrals.referral_counts(members, ordered),
     }
 
 
@@ -90,7 +92,7 @@ def publish_member_reports(
 
     The tabular part of the result is read back from the published tables.
     """
-    tables = tabular_reports(members)
+    tables = tabular_reports(members, ordered=False)
     publish_reports({TABULAR_REPORTS[n][0]: df for n, df in tables.items()}, root, fmt, database)
     prefix = f"{database}." if database else ""
     published = {n: spark.table(prefix + TABULAR_REPORTS[n][0]) for n in tables}
@@ -104,7 +106,7 @@ def report_top_rows(members: DataFrame, limits: dict[str, int] | None = None) ->
     numbered, so the window only ever sees at most N rows per report.
     """
     limits = limits or TOP_ROWS
-    tables = tabular_reports(members)
+    tables = tabular_reports(members, ordered=False)
     out = None
     for name, df in tables.items():
         _, key, measure = TABULAR_REPORTS[name]
