@@ -216,3 +216,11 @@ SELECT member_id, address, count(*) OVER (PARTITION BY address) AS accounts,
        min(member_id) OVER (PARTITION BY address) AS first_member_id
 FROM a QUALIFY count(*) OVER (PARTITION BY address) >= 2
 """
+
+DOMAIN_TYPO_CANDIDATES_SQL = MEMBERS_CLASSIFIED_SQL + """
+, d AS (SELECT tld, count(*) AS addresses FROM members_classified WHERE corrected_email IS NOT NULL GROUP BY tld)
+SELECT t.tld, b.tld AS suggested, CAST(levenshtein(lower(trim(t.tld)), lower(trim(b.tld))) AS INTEGER) AS distance,
+       t.addresses
+FROM d b JOIN d t ON t.addresses < b.addresses
+WHERE b.addresses >= 1000 AND levenshtein(lower(trim(t.tld)), lower(trim(b.tld))) <= 2
+"""

@@ -192,3 +192,24 @@ def _top_rows_sql() -> str:
 
 MEMBER_REPORT_SQL = _stacked_sql()
 REPORT_TOP_ROWS_SQL = _top_rows_sql()
+
+
+def _on_master_sql() -> str:
+    from memberflow.operators.increments import REPLAYED_MASTER_SQL
+
+    return f"WITH {REPLAYED_MASTER_SQL}, forum_members AS (SELECT * FROM replayed)\n{MEMBER_REPORT_SQL}"
+
+
+MEMBER_REPORT_ON_MASTER_SQL = _on_master_sql()
+
+REPORT_DRIFT_SQL = f"""
+WITH e AS ({MEMBER_REPORT_SQL}),
+m AS ({MEMBER_REPORT_ON_MASTER_SQL}),
+t AS (SELECT unnest([{", ".join(f"'{n}'" for n in TABULAR_REPORTS)}]) AS report)
+SELECT coalesce(e.report, m.report) AS report, coalesce(e.item, m.item) AS item,
+       e.value AS value_export, m.value AS value_master,
+       coalesce(m.value, 0) - coalesce(e.value, 0) AS delta
+FROM (SELECT * FROM e WHERE report IN (SELECT report FROM t)) e
+FULL OUTER JOIN (SELECT * FROM m WHERE report IN (SELECT report FROM t)) m
+  ON e.report = m.report AND e.item IS NOT DISTINCT FROM m.item
+"""

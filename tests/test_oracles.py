@@ -59,6 +59,10 @@ CASES = {
     "increment_replay": (jobs.increment_replay, increments.INCREMENT_REPLAY_SQL),
     "master_change_log": (jobs.master_change_log, increments.MASTER_CHANGE_LOG_SQL),
     "master_as_of": (jobs.master_as_of, increments.MASTER_AS_OF_SQL),
+    "member_report_on_master": (jobs.member_report_on_master, member_report.MEMBER_REPORT_ON_MASTER_SQL),
+    "report_drift": (jobs.report_drift, member_report.REPORT_DRIFT_SQL),
+    "avro_report_roundtrip": (jobs.avro_report_roundtrip, cleaning.CLEAN_EMAILS_SQL),
+    "domain_typo_candidates": (jobs.domain_typo_candidates, profiles.DOMAIN_TYPO_CANDIDATES_SQL),
 }
 
 
