@@ -328,12 +328,16 @@ def master_as_of(spark: SparkSession, data_dir: str, as_of: str = "2017-02-15 00
 
 
 def master_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every member, stored in an append-only history table."""
+    """Every version of every member, appended to a history table as files are applied."""
     root, db, first = _initial(spark, data_dir, "master_history")
-    versions = replay.history_versions(first.rows(spark), member_increments(spark, data_dir))
-    from memberflow.sources.catalog import append_table
+    replay.replay_increments(
+        spark, member_increments(spark, data_dir), first.rows(spark), f"{root}/replay", f"{db}.member_details",
+        f"{root}/increment_quarantine", history_location=f"{root}/history",
+    )
+    from memberflow.sources.catalog import point_table
 
-    append_table(versions, f"{db}.member_history", f"{root}/history")
+    history = spark.read.parquet(f"{root}/history")
+    point_table(spark, f"{db}.member_history", f"{root}/history", "parquet", history.schema)
     return replay.with_validity(spark.table(f"{db}.member_history"))
 
 

@@ -70,12 +70,16 @@ def replay_increments(
     quarantine_location: str,
     files_per_step: int | None = None,
     max_steps: int | None = None,
+    history_location: str | None = None,
 ) -> DataFrame:
     """Apply every not yet applied increment file, in export order, once each.
 
-    ``files_per_step`` files form one step after which the master is
-    replaced (all pending files when None); ``max_steps`` stops early, as
-    a scheduler or a failure would.  Returns the master after the last
+    About ``files_per_step`` files form one step after which the master is
+    replaced (all pending files when None; files with the same export time
+    stay together); ``max_steps`` stops early, as a scheduler or a failure
+    would.  With ``history_location``, every step appends the member
+    versions it created to a history stored there (the loaded rows are
+    appended by the first step).  Returns the master after the last
     applied step.
     """
     state = ReplayState(state_root)
@@ -87,6 +91,8 @@ def replay_increments(
     numbered = pending.withColumn("_pos", F.row_number().over(order) - 1)
     per = files_per_step or (1 << 62)
     numbered = numbered.withColumn("_group", F.floor(F.col("_pos") / F.lit(per)).cast("long")).drop("_pos")
+    # Files exported at the same time always share a step.
+    numbered = numbered.withColumn("_group", F.min("_group").over(Window.partitionBy("exported_at")))
     shared_root(spark)
     numbered = numbered.checkpoint(eager=True)
     groups = numbered.agg(F.max("_group")).first()[0]
@@ -104,6 +110,12 @@ def replay_increments(
         group_files = numbered.where(F.col("_group") == g).select("source_file", "exported_at")
         lines = increments.join(group_files.select("source_file"), "source_file", "left_semi")
         good, bad = good_lines(lines)
+        if history_location is not None:
+            before = base_master if master_path is None else spark.read.parquet(master_path)
+            versions = change_versions(before, good)
+            if master_path is None:
+                versions = loaded_versions(base_master).unionByName(versions)
+            versions.write.mode("append").parquet(history_location)
         changes = versioned_changes(good)
         if net_path is not None:
             changes = merge_versioned(spark.read.parquet(net_path), changes)
@@ -158,16 +170,20 @@ def master_change_log(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def history_versions(base_master: DataFrame, increments: DataFrame) -> DataFrame:
-    """Every version of each member: the loaded row, then one per export time that changed it.
+def loaded_versions(base_master: DataFrame) -> DataFrame:
+    """The loaded master rows as the first versions (``valid_from`` NULL)."""
+    return base_master.select(*MEMBER_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from"))
+
 
-    Lines are first reduced to one row per (member, export time) - a hot
-    member is bounded by the number of export times, not by its lines -
-    and the running state per member is a window over those steps.
-    Columns: the eleven member columns and ``valid_from`` (NULL for the
-    loaded row).
+def change_versions(before: DataFrame, good: DataFrame) -> DataFrame:
+    """Versions created by applying ``good`` lines to the master ``before``.
+
+    One row per member and export time that changed at least one column
+    (or added the member).  Lines are first reduced to one row per
+    (member, export time) - a hot member is bounded by the number of
+    export times, not by its lines - and the running state per member is a
+    window over those steps.  Assumes one ``before`` row per member_id.
     """
-    good, _ = good_lines(increments)
     steps = good.groupBy("member_id", "exported_at").agg(*[
         F.max(F.when(F.col(c).isNotNull(), F.struct(
             F.col("source_file").alias("file"), F.col("line_no").alias("line"), F.col(c).alias("v"))))
@@ -180,7 +196,7 @@ def history_versions(base_master: DataFrame, increments: DataFrame) -> DataFrame
         .over(upto).getField("v").alias(f"_r_{c}")
         for c in VALUE_COLUMNS
     ])
-    base = base_master.select(F.col("member_id").alias("_bid"), *[F.col(c).alias(f"_b_{c}") for c in VALUE_COLUMNS])
+    base = before.select(F.col("member_id").alias("_bid"), *[F.col(c).alias(f"_b_{c}") for c in VALUE_COLUMNS])
     state = running.join(base, F.col("member_id") == F.col("_bid"), "left").select(
         "member_id", "exported_at", F.col("_bid").isNotNull().alias("_in_base"),
         *[F.coalesce(F.col(f"_r_{c}"), F.col(f"_b_{c}")).alias(c) for c in VALUE_COLUMNS],
@@ -197,12 +213,16 @@ def history_versions(base_master: DataFrame, increments: DataFrame) -> DataFrame
     for c in VALUE_COLUMNS:
         changed = changed | ~F.col(c).eqNullSafe(F.col(f"_p_{c}"))
     new_member = F.col("_first") & ~F.col("_in_base")
-    versions = marked.where(new_member | changed).select(
+    return marked.where(new_member | changed).select(
         *[F.col(c).cast(MEMBER_TYPES[c]).alias(c) for c in MEMBER_COLUMNS],
         F.col("exported_at").alias("valid_from"),
     )
-    loaded = base_master.select(*MEMBER_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from"))
-    return loaded.unionByName(versions)
+
+
+def history_versions(base_master: DataFrame, increments: DataFrame) -> DataFrame:
+    """Every version of each member: the loaded row, then one per export time that changed it."""
+    good, _ = good_lines(increments)
+    return loaded_versions(base_master).unionByName(change_versions(base_master, good))
 
 
 def with_validity(versions: DataFrame) -> DataFrame:

@@ -13,8 +13,12 @@ AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
 def write_avro(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Avro files to ``path``, replacing its content."""
-    df.write.mode("overwrite").format(AVRO).save(path)
+    """Write ``df`` as Avro files to a new folder ``path``; an existing folder is an error.
+
+    Nothing already stored is ever deleted: to replace a data set, write
+    it to a fresh folder and point readers (or a catalog table) there.
+    """
+    df.write.mode("errorifexists").format(AVRO).save(path)
 
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:

@@ -37,7 +37,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType = MEMBER
 
 
 def write_csv(df: DataFrame, path: str, header_padding: str = "") -> None:
-    """Write headered CSV, replacing the folder's content.
+    """Write headered CSV to a new folder (an existing folder is an error).
 
     ``header_padding`` is put before every header name after the first, the
     way some exports write ``a, b, c``.
@@ -45,7 +45,7 @@ def write_csv(df: DataFrame, path: str, header_padding: str = "") -> None:
     names = [df.columns[0]] + [header_padding + c for c in df.columns[1:]]
     (
         df.toDF(*names)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

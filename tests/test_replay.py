@@ -96,3 +96,13 @@ def test_as_of_and_history(spark):
 def test_net_changes_take_last_non_null_value(spark):
     got = {r.member_id: (r.name, r.posts, r.lines) for r in increment_net_changes(feed(spark)).collect()}
     assert got == {1: ("ann3", 7, 4), 3: ("cat", None, 2)}
+
+
+def test_history_appended_per_step_equals_one_pass(spark, scratch_dir):
+    base = master(spark)
+    replay.replay_increments(spark, feed(spark), base, f"{scratch_dir}/state", "replay_h", f"{scratch_dir}/q",
+                             files_per_step=1, history_location=f"{scratch_dir}/history")
+    stepped = spark.read.parquet(f"{scratch_dir}/history")
+    one_pass = replay.history_versions(base, feed(spark))
+    key = lambda r: tuple((v is None, str(v)) for v in r)
+    assert sorted(map(tuple, stepped.collect()), key=key) == sorted(map(tuple, one_pass.collect()), key=key)
