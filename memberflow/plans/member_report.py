@@ -12,9 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from memberflow.functions.birthday import valid_birthday
+from memberflow.functions.email import BIG_PROVIDERS, OTHERS, email_domain, email_provider
+from memberflow.functions.ip import class_c_label, ip_prefix_label
+from memberflow.functions.time import epoch_year
 from memberflow.operators import referrals, reports
-from memberflow.operators.cleaning import clean_emails
-from memberflow.operators.ranking import extreme_rows
+from memberflow.operators.cleaning import clean_emails, with_corrected_email
+from memberflow.operators.ranking import extreme_rows, sort_by_measure
+from memberflow.session import materialize
 from memberflow.sources.avro import AVRO
 from memberflow.sources.catalog import publish_reports
 
@@ -62,6 +67,96 @@ def extreme_reports(members: DataFrame, zone: str = "UTC") -> dict[str, DataFram
     }
 
 
+# Single-scan keys: report -> (key column in the keyed projection, output key name, measure).
+_SCAN_REPORTS = {
+    "most_frequent_birth_day": ("k_day", "bday_day", "birthdays"),
+    "least_frequent_birth_month": ("k_month", "bday_month", "birthdays"),
+    "peak_signup_year": ("k_year", "year_joined", "signups"),
+    "edu_gov_counts": ("k_edu", "provider", "eduGov_Count"),
+    "large_email_domains": ("k_tld", "tld", "tld_count"),
+    "posts_by_provider": ("k_big", "provider", "posts_count"),
+    "class_c_by_first_octet": ("k_classc", "ipClassC", "count_octet1"),
+    "ip_prefix_frequency": ("k_prefix", "octet13", "occurrence"),
+}
+
+
+def report_aggregates(members: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Counts and post sums for the eight single-table reports, from one scan.
+
+    Every member row yields one key per report (NULL when the row does not
+    take part in it); ``GROUPING SETS`` aggregates all keys in one pass with
+    a single shuffle of map-side combined partial results.  The result has
+    one row per (report, key) and is small: days, months, years, providers,
+    domains and address prefixes.
+    """
+    m = with_corrected_email(members.select("email", "posts", "joined", "ip_address", "bday_day", "bday_month", "bday_year"))
+    accepted = F.col("corrected_email").isNotNull()
+    tld = email_domain(F.col("corrected_email"))
+    provider = email_provider(tld)
+    valid = valid_birthday(F.col("bday_day"), F.col("bday_month"), F.col("bday_year"))
+    edu_gov = accepted & (tld.contains("gov") | tld.contains("edu")) & (provider != OTHERS)
+    keyed = m.select(
+        F.when(valid, F.col("bday_day")).alias("k_day"),
+        F.when(valid, F.col("bday_month")).alias("k_month"),
+        epoch_year(F.col("joined"), zone).alias("k_year"),
+        F.when(edu_gov, provider).alias("k_edu"),
+        F.when(accepted, tld).alias("k_tld"),
+        F.when(accepted & provider.isin(BIG_PROVIDERS), provider).alias("k_big"),
+        class_c_label(F.col("ip_address")).alias("k_classc"),
+        ip_prefix_label(F.col("ip_address")).alias("k_prefix"),
+        "posts",
+    )
+    keys = [k for k, _, _ in _SCAN_REPORTS.values()]
+    agg = keyed.groupingSets([[k] for k in keys], *keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("posts").cast("long").alias("posts_sum"),
+        *[F.grouping(k).alias(f"g_{k}") for k in keys],
+    )
+    report = None
+    for name, (k, _, _) in _SCAN_REPORTS.items():
+        cond = (F.col(f"g_{k}") == 0) & F.col(k).isNotNull()
+        report = F.when(cond, F.lit(name)) if report is None else report.when(cond, F.lit(name))
+    item = F.coalesce(*[F.col(k).cast("string") for k in keys])
+    return agg.select(report.alias("report"), item.alias("item"), "n", "posts_sum").where(F.col("report").isNotNull())
+
+
+def _from_aggregates(agg: DataFrame, threshold: int = reports.LARGE_DOMAIN_THRESHOLD) -> dict[str, DataFrame]:
+    """The eight reports, typed and named as their single-report functions return them."""
+    def part(name, key_type, measure_col):
+        _, key, measure = _SCAN_REPORTS[name]
+        return agg.where(F.col("report") == name).select(
+            F.col("item").cast(key_type).alias(key), F.col(measure_col).cast("long").alias(measure)
+        )
+
+    out = {
+        "most_frequent_birth_day": part("most_frequent_birth_day", "int", "n"),
+        "least_frequent_birth_month": part("least_frequent_birth_month", "int", "n"),
+        "peak_signup_year": part("peak_signup_year", "int", "n"),
+        "edu_gov_counts": part("edu_gov_counts", "string", "n"),
+        "large_email_domains": part("large_email_domains", "string", "n").where(F.col("tld_count") > threshold),
+        "posts_by_provider": part("posts_by_provider", "string", "posts_sum"),
+        "class_c_by_first_octet": part("class_c_by_first_octet", "string", "n"),
+        "ip_prefix_frequency": part("ip_prefix_frequency", "string", "n"),
+    }
+    for name, largest in [("most_frequent_birth_day", True), ("least_frequent_birth_month", False),
+                          ("peak_signup_year", True)]:
+        _, key, measure = _SCAN_REPORTS[name]
+        out[name] = extreme_rows(out[name], key, measure, largest)
+    return out
+
+
+def single_scan_reports(members: DataFrame, zone: str = "UTC") -> dict[str, DataFrame]:
+    """All nine reports: eight from one stored single-scan aggregate, plus referral counts.
+
+    Three are the extreme-group rows (key and count); six are the unsorted
+    tabular reports.
+    """
+    agg = materialize(report_aggregates(members, zone), "member-report")
+    out = _from_aggregates(agg)
+    out["referral_counts"] = referrals.referral_counts(members, ordered=False)
+    return out
+
+
 def _stack(name: str, df: DataFrame) -> DataFrame:
     key, measure = df.columns[0], df.columns[1]
     return df.select(
@@ -81,8 +176,11 @@ def stack_reports(named: dict[str, DataFrame]) -> DataFrame:
 
 def member_report(members: DataFrame, zone: str = "UTC") -> DataFrame:
     """All nine reports as ``report, item, value`` rows."""
-    named = {**extreme_reports(members, zone), **tabular_reports(members)}
-    return stack_reports(named)
+    named = single_scan_reports(members, zone)
+    return stack_reports({n: named[n] for n in [*_EXTREMES, *TABULAR_REPORTS]})
+
+
+_EXTREMES = ["most_frequent_birth_day", "least_frequent_birth_month", "peak_signup_year"]
 
 
 def publish_member_reports(
@@ -92,11 +190,11 @@ def publish_member_reports(
 
     The tabular part of the result is read back from the published tables.
     """
-    tables = tabular_reports(members, ordered=False)
-    publish_reports({TABULAR_REPORTS[n][0]: df for n, df in tables.items()}, root, fmt, database)
+    named = single_scan_reports(members)
+    publish_reports({TABULAR_REPORTS[n][0]: named[n] for n in TABULAR_REPORTS}, root, fmt, database)
     prefix = f"{database}." if database else ""
-    published = {n: spark.table(prefix + TABULAR_REPORTS[n][0]) for n in tables}
-    return stack_reports({**extreme_reports(members), **published})
+    published = {n: spark.table(prefix + TABULAR_REPORTS[n][0]) for n in TABULAR_REPORTS}
+    return stack_reports({**{n: named[n] for n in _EXTREMES}, **published})
 
 
 def report_top_rows(members: DataFrame, limits: dict[str, int] | None = None) -> DataFrame:
@@ -106,11 +204,11 @@ def report_top_rows(members: DataFrame, limits: dict[str, int] | None = None) ->
     numbered, so the window only ever sees at most N rows per report.
     """
     limits = limits or TOP_ROWS
-    tables = tabular_reports(members, ordered=False)
+    named = single_scan_reports(members)
     out = None
-    for name, df in tables.items():
+    for name in TABULAR_REPORTS:
         _, key, measure = TABULAR_REPORTS[name]
-        top = df.orderBy(F.col(measure).desc(), F.col(key).asc_nulls_last()).limit(limits[name])
+        top = sort_by_measure(named[name], measure, key).limit(limits[name])
         w = Window.partitionBy(F.lit(name)).orderBy(F.col(measure).desc(), F.col(key).asc_nulls_last())
         part = top.select(
             F.lit(name).alias("report"),
