@@ -322,7 +322,8 @@ def master_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.master_change_log(base, final)
 
 
-def master_as_of(spark: SparkSession, data_dir: str, as_of: str = "2017-02-15 00:00:00") -> DataFrame:
+def master_as_of(spark: SparkSession, data_dir: str, as_of: str = "2017-02-15 00:00:00+00:00") -> DataFrame:
+    """The master as it stood at ``as_of`` (give the zone offset; a bare time is read in the session zone)."""
     _, _, first = _initial(spark, data_dir, "master_as_of")
     return replay.master_as_of(first.rows(spark), member_increments(spark, data_dir), as_of)
 

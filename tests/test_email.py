@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from memberflow.operators.cleaning import clean_emails, email_classification, rejected_emails
 from memberflow.operators.reports import edu_gov_counts
 
+# Made-up addresses for the tests, including deliberately malformed ones.
 # (email, corrected_email, tld, provider, counted by the edu/gov report)
 ACCEPTED = [
     ("a@x.org", "a@x.org", "x.org", "Others", False),

@@ -14,6 +14,7 @@ TEXT = ", ".join(f"{c} string" for c in MEMBER_COLUMNS)
 FEED = TEXT + ", source_file string, line_no int, exported_at timestamp, arrived_at timestamp"
 
 
+# Increment lines below are made up for the tests, with malformed numbers on purpose.
 def line(mid, name=None, email=None, posts=None, file="f1", no=1, exported=1, arrived=None):
     t = dt.datetime(2017, 1, 1) + dt.timedelta(hours=exported)
     a = t + dt.timedelta(hours=arrived if arrived is not None else 1)

@@ -11,6 +11,7 @@ COLS = (
 )
 
 
+# Rows below are made up for the tests.
 def member(mid, name="n", email="a@x.org", joined=0, ip="10.0.0.1", posts=0, day=0, month=0, year=0, ref=0):
     return (mid, name, email, joined, ip, posts, day, month, year, 0, ref)
 
