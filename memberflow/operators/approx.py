@@ -62,15 +62,14 @@ def approx_posts_quantiles(members: DataFrame) -> DataFrame:
 def heavy_domains(cleaned: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Domains holding at least ``min_share`` of all cleaned addresses, with counts and shares.
 
-    Counts are combined on the map side in the same pass that produces
-    the total, so the result is exact; it meets any approximate bound.
+    Counts come from one grouped pass combined on the map side; the total
+    is a scalar subquery over those counts, which reuses their shuffle.
+    The counts are exact, so they meet any approximate bound.
     """
     counts = cleaned.groupBy("tld").agg(F.count(F.lit(1)).alias("approx_count"))
-    total = counts.agg(F.sum("approx_count").alias("_n"))
-    return (
-        counts.join(F.broadcast(total), F.col("approx_count") >= F.col("_n") * F.lit(min_share))
-        .select("tld", F.col("approx_count").cast("long").alias("approx_count"),
-                (F.col("approx_count") / F.col("_n")).alias("share"))
+    total = counts.agg(F.sum("approx_count")).scalar()
+    return counts.where(F.col("approx_count") >= total * F.lit(min_share)).select(
+        "tld", F.col("approx_count").cast("long").alias("approx_count"), (F.col("approx_count") / total).alias("share")
     )
 
 
@@ -93,7 +92,5 @@ def sampled_provider_shares(members: DataFrame, fraction: float = 0.05, seed: in
     """Share of each provider class estimated from a sample of members."""
     sample = with_provider_class(sample_members(members, fraction, seed))
     counts = sample.groupBy("provider").agg(F.count(F.lit(1)).alias("sampled"))
-    total = counts.agg(F.sum("sampled").alias("_n"))
-    return counts.join(F.broadcast(total), F.col("_n") > 0).select(
-        "provider", (F.col("sampled") / F.col("_n")).alias("share_estimate"), "sampled"
-    )
+    total = counts.agg(F.sum("sampled")).scalar()
+    return counts.select("provider", (F.col("sampled") / total).alias("share_estimate"), "sampled")

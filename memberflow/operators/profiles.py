@@ -145,8 +145,8 @@ def domain_typo_candidates(domains: DataFrame, min_addresses: int = 1000, max_di
     norm = F.lower(F.trim(F.col("tld")))
     d = domains.select("tld", "addresses", norm.alias("_norm")).where(F.col("tld").isNotNull())
     big = d.where(F.col("addresses") >= min_addresses)
-    longest = big.agg(F.max(F.length("_norm")).alias("_maxlen"))
-    small = d.join(F.broadcast(longest), F.length("_norm") <= F.col("_maxlen") + max_distance).drop("_maxlen")
+    longest = big.agg(F.max(F.length("_norm"))).scalar()
+    small = d.where(F.length("_norm") <= longest + max_distance)
     bv = big.select(F.col("tld").alias("suggested"), F.col("addresses").alias("_big_n"),
                     F.col("_norm").alias("_bnorm"), F.explode(_deletion_variants(F.col("_norm"))).alias("_v"))
     sv = small.select("tld", "addresses", "_norm", F.explode(_deletion_variants(F.col("_norm"))).alias("_v"))

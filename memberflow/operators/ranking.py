@@ -19,17 +19,11 @@ def top_n(df: DataFrame, measure: str, key: str, n: int) -> DataFrame:
 def extreme_groups(counts: DataFrame, key: str, measure: str, largest: bool = True) -> DataFrame:
     """Every key whose measure equals the largest (or smallest), ascending.
 
-    The extreme is a one-row aggregate, joined back on the measure value,
-    so ties are all kept and no group count passes through the driver.  An
-    empty input gives an empty result.
+    The extreme is a scalar subquery over the group counts, so ties are
+    all kept and no group count passes through the driver.  An empty input
+    gives an empty result.
     """
-    agg = F.max(measure) if largest else F.min(measure)
-    extreme = counts.agg(agg.alias("_extreme"))
-    return (
-        counts.join(F.broadcast(extreme), F.col(measure) == F.col("_extreme"))
-        .select(key)
-        .orderBy(key)
-    )
+    return extreme_rows(counts, key, measure, largest).select(key)
 
 
 def rank_desc(df: DataFrame, measure: str, partition: list[str] | None = None, name: str = "rank_") -> DataFrame:
@@ -62,9 +56,5 @@ def rank_by_value(df: DataFrame, measure: str, partition: list[str] | None = Non
 def extreme_rows(counts: DataFrame, key: str, measure: str, largest: bool = True) -> DataFrame:
     """Like ``extreme_groups`` but keeping the measure beside each key."""
     agg = F.max(measure) if largest else F.min(measure)
-    extreme = counts.agg(agg.alias("_extreme"))
-    return (
-        counts.join(F.broadcast(extreme), F.col(measure) == F.col("_extreme"))
-        .select(key, measure)
-        .orderBy(key)
-    )
+    extreme = counts.agg(agg).scalar()
+    return counts.where(F.col(measure) == extreme).select(key, measure).orderBy(key)
