@@ -18,7 +18,7 @@ from memberflow.functions.ip import class_c_label, ip_prefix_label
 from memberflow.functions.time import epoch_year
 from memberflow.operators import referrals, reports
 from memberflow.operators.cleaning import clean_emails, with_corrected_email
-from memberflow.operators.ranking import extreme_rows, sort_by_measure
+from memberflow.operators.ranking import extreme_rows, top_n
 from memberflow.session import materialize
 from memberflow.sources.avro import AVRO
 from memberflow.sources.catalog import publish_reports
@@ -208,7 +208,7 @@ def report_top_rows(members: DataFrame, limits: dict[str, int] | None = None) ->
     out = None
     for name in TABULAR_REPORTS:
         _, key, measure = TABULAR_REPORTS[name]
-        top = sort_by_measure(named[name], measure, key).limit(limits[name])
+        top = top_n(named[name], measure, key, limits[name])
         w = Window.partitionBy(F.lit(name)).orderBy(F.col(measure).desc(), F.col(key).asc_nulls_last())
         part = top.select(
             F.lit(name).alias("report"),

@@ -102,3 +102,14 @@ def test_incremental_load_merges_and_keeps_old_master(spark, scratch_dir):
     assert got == [(12, "a", "new@x.org", 5), (12, "a2", "new@x.org", 5), (20, "z", None, None)]
     assert result.row_count == 3
     assert spark.read.parquet(*before).count() == 2
+
+
+def test_external_table_declared_with_types_at_location(spark, scratch_dir):
+    from memberflow.sources.catalog import create_external_table
+
+    loc = f"{scratch_dir}/ext"
+    spark.createDataFrame([], MEMBER_SCHEMA).write.parquet(loc)
+    create_external_table(spark, "declared_members", loc, "parquet", MEMBER_SCHEMA)
+    assert spark.table("declared_members").schema == MEMBER_SCHEMA
+    with pytest.raises(Exception):
+        create_external_table(spark, "declared_members", loc, "parquet", MEMBER_SCHEMA)
