@@ -63,6 +63,7 @@ CASES = {
     "report_drift": (jobs.report_drift, member_report.REPORT_DRIFT_SQL),
     "avro_report_roundtrip": (jobs.avro_report_roundtrip, cleaning.CLEAN_EMAILS_SQL),
     "domain_typo_candidates": (jobs.domain_typo_candidates, profiles.DOMAIN_TYPO_CANDIDATES_SQL),
+    "master_history": (jobs.master_history, increments.MASTER_HISTORY_SQL),
 }
 
 
