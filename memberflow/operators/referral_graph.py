@@ -18,7 +18,7 @@ Member ids are assumed unique, as in the member export.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberflow.session import materialize, shared_root
@@ -191,14 +191,51 @@ def _subtree_totals(forest: DataFrame, depth: DataFrame) -> DataFrame:
     return pushed.select("id", F.col("cnt").cast("long").alias("downline"), F.col("mx").alias("deepest"))
 
 
+def _range_max_table(on: DataFrame) -> DataFrame:
+    """Sparse table over cycle positions: ``cycle_id, k, p, m`` = max ``w`` at positions p .. p+2^k-1.
+
+    Level k is built from level k-1 by a join on (cycle, position), so no
+    task ever holds a whole cycle.
+    """
+    level = _ckpt(on.select("cycle_id", F.lit(0).alias("k"), F.col("s").alias("p"), F.col("w").alias("m")))
+    levels = [level]
+    longest = on.agg(F.max("L")).first()[0] or 1
+    k = 1
+    while (1 << k) <= longest:
+        half = 1 << (k - 1)
+        shifted = level.select("cycle_id", (F.col("p") - half).alias("p"), F.col("m").alias("_m2"))
+        level = _ckpt(level.join(shifted, ["cycle_id", "p"], "left").select(
+            "cycle_id", F.lit(k).alias("k"), "p", F.greatest("m", F.coalesce("_m2", "m")).alias("m")
+        ))
+        levels.append(level)
+        k += 1
+    out = levels[0]
+    for lv in levels[1:]:
+        out = out.unionByName(lv)
+    return out
+
+
+def _range_max(on: DataFrame, table: DataFrame, start, end, name: str) -> DataFrame:
+    """Per row: max ``w`` over cycle positions [start, end), from two overlapping table windows."""
+    length = end - start
+    rows = on.select("id", "cycle_id", start.alias("_a"), end.alias("_b"), length.alias("_len")).where(F.col("_len") > 0)
+    rows = rows.withColumn("_k", (F.length(F.bin("_len")) - 1).cast("int"))
+    rows = rows.withColumn("_b2", F.col("_b") - F.pow(F.lit(2), F.col("_k")).cast("long"))
+    t1 = table.select("cycle_id", F.col("k").alias("_k"), F.col("p").alias("_a"), F.col("m").alias("_m1"))
+    t2 = table.select("cycle_id", F.col("k").alias("_k"), F.col("p").alias("_b2"), F.col("m").alias("_m2"))
+    return rows.join(t1, ["cycle_id", "_k", "_a"]).join(t2, ["cycle_id", "_k", "_b2"]).select(
+        "id", F.greatest("_m1", "_m2").alias(name)
+    )
+
+
 def referral_downline_size(members: DataFrame) -> DataFrame:
     """Per member with direct referrals: direct, total downline and levels below it.
 
     Members on a cycle reach each other, so a cycle member's downline is
     the rest of its cycle plus everything leading into the cycle, and its
     levels come from the longest tail entering the cycle plus the steps
-    around the cycle to it (a window over each cycle's members in cycle
-    order).
+    around the cycle to it (range maxima over cycle positions, looked up
+    in a sparse table, so a long cycle is spread over many tasks).
     """
     nodes = _ckpt(referral_edges(members))
     walked = walk_to_roots(nodes)
@@ -218,18 +255,19 @@ def referral_downline_size(members: DataFrame) -> DataFrame:
         "id", F.when(F.col("id") == F.col("cycle_id"), F.lit(None)).otherwise(F.col("parent")).alias("parent")
     )
     pos = walk_to_roots(broken).select("id", F.col("dist").alias("s"))
-    on = cyc.join(pos, "id").join(tree, "id")
-    per_cycle = Window.partitionBy("cycle_id")
-    on = on.withColumn("L", F.count(F.lit(1)).over(per_cycle)).withColumn(
-        "tails", F.sum("downline").over(per_cycle)
-    ).withColumn("w", F.col("levels") + F.col("s"))
-    ordered = Window.partitionBy("cycle_id").orderBy("s")
-    suffix = F.max("w").over(ordered.rowsBetween(0, Window.unboundedFollowing))
-    prefix = F.max("w").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    cycle_rows = on.select(
+    per_cycle = cyc.join(tree, "id").groupBy("cycle_id").agg(
+        F.count(F.lit(1)).alias("L"), F.sum("downline").alias("tails")
+    )
+    on = _ckpt(cyc.join(pos, "id").join(tree, "id").join(per_cycle, "cycle_id").select(
+        "id", "cycle_id", "s", "L", "tails", (F.col("levels") + F.col("s")).alias("w")
+    ))
+    table = _range_max_table(on)
+    suffix = _range_max(on, table, F.col("s"), F.col("L"), "_suf")
+    prefix = _range_max(on, table, F.lit(0), F.col("s"), "_pre")
+    cycle_rows = on.join(suffix, "id").join(prefix, "id", "left").select(
         "id",
         (F.col("L") - 1 + F.col("tails")).alias("downline"),
-        (F.greatest(suffix, F.coalesce(prefix + F.col("L"), suffix)) - F.col("s")).alias("levels"),
+        (F.greatest("_suf", F.coalesce(F.col("_pre") + F.col("L"), F.col("_suf"))) - F.col("s")).alias("levels"),
     )
     final = tree.join(cyc.select("id"), "id", "left_anti").unionByName(cycle_rows)
     direct = nodes.where(F.col("parent").isNotNull() & (F.col("parent") != F.col("id"))).groupBy(
