@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberflow.operators import approx, cleaning, conversion, increments, profiles, referrals, reports
+from memberflow.operators import approx, cleaning, conversion, increments, profiles, referral_graph, referrals, reports
+from memberflow.operators.merge import upsert
 from memberflow.plans import loads, member_report as report_plan, replay
 from memberflow.schema import MEMBER_COLUMNS
 from memberflow.session import new_run_dir, unique_suffix
 from memberflow.sources.avro import read_avro, write_avro
+from memberflow.sources.catalog import point_table, publish_reports, write_table_version
 from memberflow.sources.tables import forum_members, member_increments, member_seed
 
 
@@ -67,8 +69,6 @@ def _published(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
     df = report_plan.tabular_reports(members, ordered=False)[report]
     root = new_run_dir(spark, report)
     db = _database(spark, root)
-    from memberflow.sources.catalog import publish_reports
-
     publish_reports({table: df}, f"{root}/reports", report_plan.AVRO, db)
     return spark.table(f"{db}.{table}").orderBy(F.col(measure).desc(), F.col(key).asc_nulls_last())
 
@@ -279,8 +279,6 @@ def increment_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     bad = member_increments(spark, data_dir).withColumn("problem", conversion.conversion_problem()).where(
         F.col("problem").isNotNull()
     )
-    from memberflow.sources.catalog import write_table_version
-
     write_table_version(bad, f"{db}.increment_quarantine", f"{root}/quarantine")
     return out
 
@@ -337,8 +335,6 @@ def load_with_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text snapshot merged with the text increment lines on member_id, as text."""
-    from memberflow.operators.merge import upsert
-
     master = member_seed(spark, data_dir).select(*MEMBER_COLUMNS)
     inc = member_increments(spark, data_dir).select(*MEMBER_COLUMNS)
     return upsert(master, inc, "member_id")
@@ -385,8 +381,6 @@ def master_history(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, member_increments(spark, data_dir), first.rows(spark), f"{root}/replay", f"{db}.member_details",
         f"{root}/increment_quarantine", history_location=f"{root}/history",
     )
-    from memberflow.sources.catalog import point_table
-
     history = spark.read.parquet(f"{root}/history")
     point_table(spark, f"{db}.member_history", f"{root}/history", "parquet", history.schema)
     return replay.with_validity(spark.table(f"{db}.member_history"))
@@ -409,27 +403,19 @@ def report_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referral_chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hops from each member to the first member of its referral chain."""
-    from memberflow.operators import referral_graph
-
     return referral_graph.referral_chain_depth(forum_members(spark, data_dir))
 
 
 def referral_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members on referral loops, with the loop's smallest id and size."""
-    from memberflow.operators import referral_graph
-
     return referral_graph.referral_cycles(forum_members(spark, data_dir))
 
 
 def referral_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referral families: connected groups of members over referral links."""
-    from memberflow.operators import referral_graph
-
     return referral_graph.referral_communities(forum_members(spark, data_dir))
 
 
 def referral_downline_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direct and total referrals and the depth below every referrer."""
-    from memberflow.operators import referral_graph
-
     return referral_graph.referral_downline_size(forum_members(spark, data_dir))
