@@ -113,3 +113,14 @@ def test_external_table_declared_with_types_at_location(spark, scratch_dir):
     assert spark.table("declared_members").schema == MEMBER_SCHEMA
     with pytest.raises(Exception):
         create_external_table(spark, "declared_members", loc, "parquet", MEMBER_SCHEMA)
+
+
+def test_publishing_replaces_report_tables_whole(spark, scratch_dir):
+    from memberflow.sources.avro import AVRO
+    from memberflow.sources.catalog import publish_reports
+
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "provider string, n bigint")
+    second = spark.createDataFrame([("c", 3)], "provider string, n bigint")
+    publish_reports({"Report_T": first}, f"{scratch_dir}/reports", AVRO)
+    publish_reports({"Report_T": second}, f"{scratch_dir}/reports", AVRO)
+    assert [tuple(r) for r in spark.table("report_t").collect()] == [("c", 3)]

@@ -112,3 +112,15 @@ def test_posts_by_provider_absent_provider_and_null_sums(spark):
     df = spark.createDataFrame(rows, COLS)
     got = [(r.provider, r.posts_count) for r in reports.posts_by_provider(clean_emails(df)).collect()]
     assert got == [("Gmail", 3), ("Hotmail", None)]
+
+
+def test_monthly_series_ignores_session_zone(spark):
+    # 2016-01-31 23:30 UTC and 2016-03-01 00:30 UTC; February has no sign-ups.
+    df = spark.createDataFrame([member(1, joined=1454283000), member(2, joined=1456792200)], COLS)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        got = [(str(r.month), r.signups, r.members_to_date) for r in reports.signups_by_month(spark, df).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [("2016-01-01", 1, 1), ("2016-02-01", 0, 1), ("2016-03-01", 1, 2)]
