@@ -1,4 +1,4 @@
-"""Connected components of links, and of items that share buckets.
+"""Connected components of links, and links of items that share buckets.
 
 The components are found by distributed union-find: in each round every node
 points to its smallest neighbour, chains of pointers are halved until they end
@@ -36,15 +36,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     return found
 
 
-def components_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``(node, component)`` of the nodes linked to others, where links join nodes that share a bucket.
+def link_to_first(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Links of nodes to the smallest one in their bucket, and the members that this leaves unsettled.
 
     ``members`` has ``(bucket, node)``; ``verify`` takes candidate pairs
-    ``(a, b)`` and returns those that are links.  First each node meets the
-    smallest of its bucket, which joins most groups with one pair for each row.
-    Then only nodes of one bucket that still stand in different components meet
-    each other.  So no link between components is missed, and a large group is
-    not written out as all its pairs.
+    ``(a, b)``, each once, and returns those that are links.  Most groups come
+    together this way with one pair for each row.  Unsettled are the members,
+    again as ``(bucket, node)`` and with their ``component`` so far, of buckets
+    that hold several components; only these can have links that still matter.
     """
     shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
     shared = materialize(shared.where("first < last").select("bucket", "first"), "buckets")
@@ -54,11 +53,7 @@ def components_in_buckets(members: DataFrame, verify: Callable[[DataFrame], Data
     labelled = members.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     labelled = materialize(labelled, "members")
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = materialize(labelled.join(mixed.select("bucket"), "bucket"), "members")
-    others = rest.select("bucket", F.col("node").alias("other"), F.col("component").alias("other_component"))
-    pairs = rest.join(others, "bucket").where("component < other_component").select(F.col("node").alias("a"), F.col("other").alias("b"))
-    more = materialize(verify(_ordered(pairs)), "links")
-    return components if more.isEmpty() else connected_components(links.union(more))
+    return links, materialize(labelled.join(mixed.select("bucket"), "bucket"), "unsettled")
 
 
 def _ordered(links: DataFrame) -> DataFrame:

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from memberflow.llm.components import connected_components
-from memberflow.llm.storage import broadcast_if_small
+from memberflow.llm.tiles import roots_of, tiles
 from memberflow.session import materialize
 
-#: Vectors in an average bucket, and in a block of a large one.
-BUCKET, BLOCK = 256, 1024
+#: Vectors in an average bucket.
+BUCKET = 256
 #: Chance of finding a pair right at the threshold; nearer pairs are found more surely.
 RECALL = 0.9999
 #: Standard deviations that an estimate may be off.
@@ -73,14 +73,7 @@ def _links_in_tile(threshold: float):
         a, b = a[new], b[new]
         copies = tile["copies"].to_numpy().astype(np.float64)
         count = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
-        root = np.arange(len(tile))
-        while True:
-            before = root.copy()
-            np.minimum.at(root, b, root[a])
-            np.minimum.at(root, a, root[b])
-            root = root[root]
-            if (root == before).all():
-                break
+        root = roots_of(a, b, len(tile))
         node = tile["node"].to_numpy()
         linked = count > 0
         return pd.DataFrame({"node": node[linked], "links": count[linked].astype(np.int64), "root": node[root[linked]]})
@@ -118,13 +111,8 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95, id_column: str
     keyed = materialize(distinct.withColumn("keys", keys("embedding")), "vectors")
     members = keyed.select("*", F.size("embedding").alias("size"), F.posexplode("keys").alias("table", "key"))
     bucket = ["size", "table", "key"]
-    large = materialize(members.groupBy(bucket).count().where(F.col("count") > BLOCK), "buckets")
-    blocks = F.coalesce(F.ceil(F.col("count") / BLOCK), F.lit(1)).cast("int")
-    members = members.join(broadcast_if_small(large), bucket, "left").withColumn("block", F.pmod(F.hash("node"), blocks))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    members = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("count", "other")
-    tiles = members.groupBy(*bucket, "low", "high").applyInPandas(_links_in_tile(threshold), "node long, links long, root long")
-    links = materialize(tiles, "links")
+    compared = tiles(members, bucket).groupBy(*bucket, "low", "high").applyInPandas(_links_in_tile(threshold), "node long, links long, root long")
+    links = materialize(compared, "links")
 
     components = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))

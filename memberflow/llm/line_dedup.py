@@ -13,13 +13,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from memberflow.llm.components import components_in_buckets
+from memberflow.llm.components import connected_components, link_to_first
 from memberflow.llm.storage import broadcast_if_small
+from memberflow.llm.tiles import roots_of, tiles
 from memberflow.session import materialize
 
 SHINGLE = 8
 #: Two lines of similarity 0.8 share one of the bands with a chance of 0.996.
 BANDS, ROWS = 14, 5
+#: Shingles in a part of a tile's matrix, and rows of tiles that a task takes at a time.
+COLUMNS, TOGETHER = 4096, 10_000
 #: Odd multipliers that spread the hashes.
 STEP, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -66,9 +69,13 @@ def _bands(lines: pd.Series) -> pd.Series:
     return pd.Series(list(band_keys(lines.tolist())), dtype=object)
 
 
+def shingles(line: str) -> set[str]:
+    return {line[n : n + SHINGLE] for n in range(max(len(line) - SHINGLE, 0) + 1)}
+
+
 def similarity_of(a: str, b: str) -> float:
     """Jaccard similarity of two lines' character shingles."""
-    first, second = ({x[n : n + SHINGLE] for n in range(max(len(x) - SHINGLE, 0) + 1)} for x in (a, b))
+    first, second = shingles(a), shingles(b)
     common = len(first & second)
     return common / (len(first) + len(second) - common)
 
@@ -77,6 +84,40 @@ def _similarities(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([similarity_of(x, y) for x, y in zip(a, b)], dtype="float64")
 
 
+def similar_pairs(lines: list[str], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of lines whose similarity reaches the threshold, through products of their shingle matrix."""
+    numbers: dict[str, int] = {}
+    columns = [[numbers.setdefault(x, len(numbers)) for x in shingles(line)] for line in lines]
+    sizes = np.array([len(x) for x in columns])
+    row, column = np.repeat(np.arange(len(lines)), sizes), np.concatenate(columns)
+    common = np.zeros((len(lines), len(lines)), np.float32)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for low in range(0, len(numbers), COLUMNS):
+        part = slice(*np.searchsorted(column, (low, low + COLUMNS)))
+        matrix = np.zeros((len(lines), min(COLUMNS, len(numbers) - low)), np.float32)
+        matrix[row[part], column[part] - low] = 1
+        common += matrix @ matrix.T
+    together = sizes[:, None] + sizes - common.astype(np.float64)
+    return np.nonzero(np.triu(common / together >= threshold, 1))
+
+
+def _links_in_tiles(threshold: float):
+    """A function from the lines of some tiles to links that join the similar lines of each."""
+
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [np.zeros((0, 2), np.int64)]
+        rows = rows.sort_values(["bucket", "low", "high", "node"])
+        key, node, line = rows[["bucket", "low", "high"]].to_numpy(), rows["node"].to_numpy(), rows["line"].to_numpy()
+        bounds = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]).any(axis=1), True])
+        for low, high in zip(bounds, bounds[1:]):
+            root = roots_of(*similar_pairs(line[low:high].tolist(), threshold), high - low)
+            found.append(np.stack([node[low + root], node[low:high]], axis=1)[root != np.arange(high - low)])
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+    return links
+
+
 def _with_lines(texts: pd.Series, kept: pd.Series) -> pd.Series:
     """The texts with their blank lines and those of the given numbers."""
 
@@ -102,16 +143,22 @@ def repeated_lines_removed(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     firsts = lines.select("node", "place", bands("line").alias("bands")).groupBy("node").agg(F.min("place").alias("place"), F.any_value("bands").alias("bands"))
     firsts = materialize(firsts, "lines")
 
+    def texts_of(nodes: DataFrame) -> DataFrame:
+        wanted = materialize(nodes.distinct(), "wanted")
+        return materialize(lines.join(broadcast_if_small(wanted), "node").groupBy("node").agg(F.any_value("line").alias("line")), "texts")
+
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = materialize(pairs, "pairs")
-        wanted = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "wanted")
-        texts = lines.join(broadcast_if_small(wanted), "node").groupBy("node").agg(F.any_value("line").alias("line"))
-        texts = materialize(texts, "texts")
+        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))
         for side in ("a", "b"):
             pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("line").alias(f"line_{side}")), side)
         return pairs.where(similarity("line_a", "line_b") >= threshold).select("a", "b")
 
-    groups = components_in_buckets(firsts.select(F.explode("bands").alias("bucket"), "node"), verify)
+    links, unsettled = link_to_first(firsts.select(F.explode("bands").alias("bucket"), "node"), verify)
+    compared = tiles(unsettled.join(texts_of(unsettled.select("node")), "node"), ["bucket"])
+    tasks = F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(1 + unsettled.count() // TOGETHER))
+    more = compared.groupBy(tasks.alias("task")).applyInPandas(_links_in_tiles(threshold), "a long, b long")
+    groups = connected_components(links.union(more))
     labelled = firsts.join(groups, "node", "left").select("place", F.coalesce("component", "node").alias("component"))
     kept = labelled.groupBy("component").agg(F.min("place").alias("place"))
     kept = kept.groupBy(F.col("place.doc_id").alias("kept_id")).agg(F.collect_list("place.number").alias("kept_lines"))

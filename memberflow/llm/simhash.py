@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from memberflow.llm.components import components_in_buckets
+from memberflow.llm.components import connected_components, link_to_first
 from memberflow.llm.storage import broadcast_if_small
 from memberflow.session import materialize
 
@@ -78,7 +78,10 @@ def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     firsts = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "prints")
     members = firsts.select(F.explode(_buckets(F.col("print"), distance)).alias("bucket"), F.col("print").alias("node"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    groups = components_in_buckets(members, lambda pairs: pairs.where(near))
+    links, unsettled = link_to_first(members, lambda pairs: pairs.where(near))
+    others = unsettled.select("bucket", F.col("node").alias("b"), F.col("component").alias("other"))
+    more = unsettled.withColumnRenamed("node", "a").join(others, "bucket").where(F.col("component") < F.col("other")).where(near)
+    groups = connected_components(links.union(more.select("a", "b")))
     labelled = firsts.join(groups.withColumnRenamed("node", "print"), "print", "left").select("print", "first", F.coalesce("component", "print").alias("component"))
     lowest = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
     labels = materialize(labelled.join(lowest, "component").select("print", "component_id"), "labels")

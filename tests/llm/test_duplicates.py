@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from memberflow.llm import embeddings, line_dedup, simhash
+from memberflow.llm import embeddings, line_dedup, simhash, tiles
 from memberflow.llm.components import connected_components
 
 
@@ -121,7 +121,25 @@ def test_bands_find_similar_lines_of_every_length():
     assert tried > 500 and found / tried > 0.99
 
 
-def test_vector_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [1024, 8])
+def test_line_components_equal_brute_force(spark, monkeypatch, block):
+    """Copies of copies: many lines are similar to some of their group only."""
+    monkeypatch.setattr(tiles, "BLOCK", block)
+    chance = random.Random(11)
+    lines = []
+    for _ in range(4):
+        line = "".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=300))
+        for _ in range(25):
+            place = chance.randrange(280)
+            lines.append(line := line[:place] + "".join(chance.choices("ABCDEFG", k=14)) + line[place + 14 :])
+    chance.shuffle(lines)
+    expected = components(range(len(lines)), lambda a, b: line_dedup.similarity_of(lines[a], lines[b]) >= 0.8)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    kept = {row.doc_id for row in line_dedup.repeated_lines_removed(docs).where("text != ''").collect()}
+    assert kept == set(expected.values())
+
+
+def test_vector_groups_equal_brute_force(spark, monkeypatch):
     random_vectors = np.random.default_rng(2)
     rows: list = [None, [], [0.0] * 16, [float("nan")] * 16, [1.0, None] * 8, [float("inf")] + [1.0] * 15, [1.0, 2.0], [2.0, 4.0]]
     base = random_vectors.normal(size=(60, 16))
@@ -134,11 +152,8 @@ def test_vector_groups_equal_brute_force(spark):
     linked = lambda a, b: a != b and a in unit and b in unit and len(unit[a]) == len(unit[b]) and unit[a] @ unit[b] >= 0.95
     links = {a: sum(linked(a, b) for b in range(len(rows))) for a in range(len(rows))}
     groups = components(range(len(rows)), linked)
-    for block in (embeddings.BLOCK, 32):
-        before, embeddings.BLOCK = embeddings.BLOCK, block
-        try:
-            found = {row.vec_id: (row.n_links, row.component_id, row.kept) for row in embeddings.similar_vectors(table).collect()}
-        finally:
-            embeddings.BLOCK = before
+    for block in (tiles.BLOCK, 32):
+        monkeypatch.setattr(tiles, "BLOCK", block)
+        found = {row.vec_id: (row.n_links, row.component_id, row.kept) for row in embeddings.similar_vectors(table).collect()}
         assert found == {n: (links[n], groups[n], groups[n] == n) for n in links}
     assert embeddings.similar_vectors(table.limit(0)).count() == 0
