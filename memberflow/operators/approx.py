@@ -35,13 +35,13 @@ def approx_distinct_ip_prefixes(members: DataFrame) -> DataFrame:
 
 
 def approx_distinct_addresses(cleaned: DataFrame, min_rows: int = 1000) -> DataFrame:
-    """Exact rows and estimated distinct addresses for domains with more than ``min_rows`` rows."""
-    return (
-        cleaned.groupBy("tld")
-        .agg(F.count(F.lit(1)).alias("addresses"),
-             F.approx_count_distinct("corrected_email", DISTINCT_RSD).cast("double").alias("distinct_estimate"))
-        .where(F.col("addresses") > min_rows)
-    )
+    """Exact rows and estimated distinct addresses for domains with more than ``min_rows`` rows.
+
+    Domains are counted first, so only the large ones get a sketch.
+    """
+    large = cleaned.groupBy("tld").agg(F.count(F.lit(1)).alias("addresses")).where(F.col("addresses") > min_rows)
+    estimate = F.approx_count_distinct("corrected_email", DISTINCT_RSD).cast("double").alias("distinct_estimate")
+    return cleaned.join(large, "tld").groupBy("tld").agg(F.first("addresses").alias("addresses"), estimate)
 
 
 def approx_posts_quantiles(members: DataFrame) -> DataFrame:

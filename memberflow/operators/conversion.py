@@ -30,17 +30,6 @@ def conversion_problem():
     return expr
 
 
-def convert_members(text_rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Typed member columns plus ``problem``; extra ``keep`` columns pass through.
-
-    Bad rows keep their typed values here; callers decide what to show.
-    """
-    extra = list(keep or [])
-    return text_rows.select(
-        *[_typed(c).alias(c) for c in MEMBER_COLUMNS], *extra, conversion_problem().alias("problem")
-    )
-
-
 def split_converted(text_rows: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """(good typed rows without ``problem``, bad rows as stored with their ``problem``)."""
     extra = list(keep or [])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from memberflow.functions.birthday import birthday_status
@@ -34,7 +34,12 @@ def member_profile(members: DataFrame) -> DataFrame:
         .groupBy(F.col("referred_by").alias("_rid"))
         .agg(F.count(F.lit(1)).alias("referred"))
     )
-    with_ref = base.join(referrers, base.referred_by == referrers.referrer_id, "left")
+    # Most members name no referrer, which is 0 or null: they skip the shuffle.  A member of id 0 is one row.
+    named = F.coalesce(F.col("referred_by") != 0, F.lit(False))
+    found = F.col("referred_by") == F.col("referrer_id")
+    with_ref = base.where(named).join(referrers, found, "left").unionByName(
+        base.where(~named).join(F.broadcast(referrers.where("referrer_id = 0")), found, "left")
+    )
     return with_ref.join(referred, with_ref.member_id == referred._rid, "left").select(
         "member_id", "provider", "tld", "year_joined", "birthday_status", "ip_class",
         "referrer_id", "referrer_name", F.coalesce("referred", F.lit(0)).cast("long").alias("referred"),
@@ -69,8 +74,10 @@ def top_posters_per_provider(members: DataFrame, k: int = 3) -> DataFrame:
 def referral_effect_on_posts(members: DataFrame) -> DataFrame:
     """Members, average posts and profile views per (sign-up year, referred or not)."""
     ids = members.select(F.col("member_id").alias("_rid")).distinct()
-    flagged = members.where(F.col("joined").isNotNull()).join(
-        ids, (F.col("referred_by") == F.col("_rid")) & (F.col("referred_by") != 0), "left"
+    named = F.coalesce(F.col("referred_by") != 0, F.lit(False))
+    dated = members.where(F.col("joined").isNotNull())
+    flagged = dated.where(named).join(ids, F.col("referred_by") == F.col("_rid"), "left").unionByName(
+        dated.where(~named).withColumn("_rid", F.lit(None).cast("long"))
     )
     return (
         flagged.select(
@@ -97,13 +104,18 @@ def shared_ip_addresses(members: DataFrame, min_members: int = 2) -> DataFrame:
     )
 
 
+def _small_letters(text: Column) -> Column:
+    """Each character in lower case by itself: a capital sigma gives the same letter at a word's end."""
+    return F.lower(F.translate(text, "Σ", "σ"))
+
+
 def duplicate_email_accounts(members: DataFrame) -> DataFrame:
     """Members whose repaired address (trimmed, lower-cased) is shared with another member.
 
     Addresses are counted first (combined on the map side); only shared
     ones are joined back to the members.
     """
-    addr = members.select("member_id", F.lower(F.trim(repair_email(F.col("email")))).alias("address")).where(
+    addr = members.select("member_id", _small_letters(F.trim(repair_email(F.col("email")))).alias("address")).where(
         F.col("address").isNotNull()
     )
     shared = (

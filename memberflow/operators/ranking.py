@@ -26,14 +26,6 @@ def extreme_groups(counts: DataFrame, key: str, measure: str, largest: bool = Tr
     return extreme_rows(counts, key, measure, largest).select(key)
 
 
-def rank_desc(df: DataFrame, measure: str, partition: list[str] | None = None, name: str = "rank_") -> DataFrame:
-    """``1 + rows with a larger measure`` (ties share a rank), optionally per partition."""
-    w = Window.orderBy(F.col(measure).desc())
-    if partition:
-        w = Window.partitionBy(*partition).orderBy(F.col(measure).desc())
-    return df.withColumn(name, F.rank().over(w).cast("int"))
-
-
 def rank_by_value(df: DataFrame, measure: str, partition: list[str] | None = None, name: str = "rank_") -> DataFrame:
     """Add ``rank_ = 1 + rows (in the same partition) with a larger measure``.
 

@@ -31,9 +31,11 @@ def _ckpt(df: DataFrame) -> DataFrame:
 def referral_edges(members: DataFrame) -> DataFrame:
     """``id, parent``: every member with its referrer if that referrer exists."""
     ids = members.select(F.col("member_id").alias("_pid"))
-    cond = (F.col("referred_by") == F.col("_pid")) & (F.col("referred_by") != 0)
-    return members.select("member_id", "referred_by").join(ids, cond, "left").select(
-        F.col("member_id").alias("id"), F.col("_pid").alias("parent")
+    named = F.coalesce(F.col("referred_by") != 0, F.lit(False))
+    resolved = members.where(named).join(ids, F.col("referred_by") == F.col("_pid"), "left")
+    # Members without referrer, more than half of all, skip the join.
+    return resolved.select(F.col("member_id").alias("id"), F.col("_pid").alias("parent")).unionByName(
+        members.where(~named).select(F.col("member_id").alias("id"), F.lit(None).cast("long").alias("parent"))
     )
 
 

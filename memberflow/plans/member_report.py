@@ -58,15 +58,6 @@ def tabular_reports(
     }
 
 
-def extreme_reports(members: DataFrame, zone: str = "UTC") -> dict[str, DataFrame]:
-    """The three extreme-group reports as ``key, count`` rows."""
-    return {
-        "most_frequent_birth_day": extreme_rows(reports.birth_day_counts(members), "bday_day", "birthdays", True),
-        "least_frequent_birth_month": extreme_rows(reports.birth_month_counts(members), "bday_month", "birthdays", False),
-        "peak_signup_year": extreme_rows(reports.signup_year_counts(members, zone), "year_joined", "signups", True),
-    }
-
-
 # Single-scan keys: report -> (key column in the keyed projection, output key name, measure).
 _SCAN_REPORTS = {
     "most_frequent_birth_day": ("k_day", "bday_day", "birthdays"),

@@ -48,11 +48,9 @@ NUMERIC_COLUMNS = [
     "referred_by",
 ]
 
-TEXT_COLUMNS = ["name", "email", "ip_address"]
 
 MEMBER_SCHEMA = T.StructType([T.StructField(c, MEMBER_TYPES[c], True) for c in MEMBER_COLUMNS])
 
-MEMBER_DDL = ", ".join(f"{c} {MEMBER_TYPES[c].simpleString()}" for c in MEMBER_COLUMNS)
 
 
 def normalize_headers(df: DataFrame, suffix: str = "") -> DataFrame:
@@ -67,8 +65,3 @@ def cast_by_name(df: DataFrame, schema: T.StructType = MEMBER_SCHEMA) -> DataFra
     load correctly.  Missing columns raise an analysis error.
     """
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def members_typed(df: DataFrame) -> DataFrame:
-    """The eleven member columns, in order, with their declared types."""
-    return cast_by_name(df, MEMBER_SCHEMA)

@@ -2,8 +2,7 @@
 
 Jobs that write tables, checkpoints or streaming state use a folder under
 the cluster's shared checkpoint folder (``spark.checkpoint.dir``).  When a
-session has none, as in local tests, one is set under the session's
-warehouse folder so that every write still lands on shared storage.
+local session has none, as in tests, one is set under its warehouse folder.
 """
 
 from __future__ import annotations
@@ -14,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting one under the warehouse if unset."""
+    """The session's checkpoint folder; a local session without one gets one under the warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return str(root).rstrip("/")

@@ -49,16 +49,6 @@ def write_table_version(
     return path
 
 
-def append_table(df: DataFrame, table: str, location: str, fmt: str = "parquet") -> None:
-    """Append rows to the table stored at ``location``, creating it if needed."""
-    df.write.mode("append").format(fmt).save(location)
-    spark = df.sparkSession
-    if not spark.catalog.tableExists(table):
-        spark.sql(f"CREATE TABLE {table} ({_ddl(df.schema)}) USING {fmt} LOCATION '{location}'")
-    else:
-        spark.catalog.refreshTable(table)
-
-
 def publish_reports(
     reports: dict[str, DataFrame], root: str, fmt: str, database: str | None = None
 ) -> dict[str, str]:
