@@ -18,7 +18,7 @@ from memberflow.plans import loads, member_report as report_plan, replay
 from memberflow.schema import MEMBER_COLUMNS
 from memberflow.session import new_run_dir, unique_suffix
 from memberflow.sources.avro import read_avro, write_avro
-from memberflow.sources.catalog import point_table, publish_reports, write_table_version
+from memberflow.sources.catalog import publish_reports, write_table_version
 from memberflow.sources.tables import forum_members, member_increments, member_seed
 
 
@@ -350,8 +350,7 @@ def _replayed(spark: SparkSession, data_dir: str, name: str):
     root, db, first = _initial(spark, data_dir, name)
     base = first.rows(spark)
     final = replay.replay_increments(
-        spark, member_increments(spark, data_dir), base, f"{root}/replay", f"{db}.member_details",
-        f"{root}/increment_quarantine",
+        spark, member_increments(spark, data_dir), base, f"{root}/replay", f"{db}.member_details"
     )
     return root, db, base, final
 
@@ -375,15 +374,9 @@ def master_as_of(spark: SparkSession, data_dir: str, as_of: str = "2017-02-15 00
 
 
 def master_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every member, appended to a history table as files are applied."""
-    root, db, first = _initial(spark, data_dir, "master_history")
-    replay.replay_increments(
-        spark, member_increments(spark, data_dir), first.rows(spark), f"{root}/replay", f"{db}.member_details",
-        f"{root}/increment_quarantine", history_location=f"{root}/history",
-    )
-    history = spark.read.parquet(f"{root}/history")
-    point_table(spark, f"{db}.member_history", f"{root}/history", "parquet", history.schema)
-    return replay.with_validity(spark.table(f"{db}.member_history"))
+    """Every version of every member, read from the lines that the replay stores as it applies files."""
+    root, _, base, _ = _replayed(spark, data_dir, "master_history")
+    return replay.member_history(base, replay.applied_lines(spark, f"{root}/replay"))
 
 
 def member_report_on_master(spark: SparkSession, data_dir: str) -> DataFrame:

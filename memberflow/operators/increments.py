@@ -277,28 +277,31 @@ WHERE NOT EXISTS (SELECT 1 FROM master a WHERE a.member_id = b.member_id)
 _STEP_VALUE = "arg_max({c}, (source_file, line_no)) FILTER (WHERE {c} IS NOT NULL) AS {c}"
 _RUNNING = ("last_value({c} IGNORE NULLS) OVER (PARTITION BY member_id ORDER BY exported_at "
             "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS {c}")
-_STEP_WINDOW = "OVER (PARTITION BY member_id ORDER BY exported_at)"
+_CHAIN_WINDOW = "OVER (PARTITION BY member_id, chain ORDER BY exported_at)"
 
 MASTER_HISTORY_SQL = f"""
-WITH master AS ({INITIAL_LOAD_SQL}), {GOOD_LINES_SQL},
+WITH master AS (
+  SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY {", ".join(VALUE_COLUMNS)}) AS chain
+  FROM ({INITIAL_LOAD_SQL})),
+{GOOD_LINES_SQL},
 steps AS (SELECT member_id, exported_at, {", ".join(_STEP_VALUE.format(c=c) for c in VALUE_COLUMNS)}
           FROM good_lines GROUP BY member_id, exported_at),
 run AS (SELECT member_id, exported_at, {", ".join(_RUNNING.format(c=c) for c in VALUE_COLUMNS)} FROM steps),
 state AS (
-  SELECT r.member_id, r.exported_at, b.member_id IS NOT NULL AS in_base,
+  SELECT r.member_id, b.chain, r.exported_at, b.member_id IS NOT NULL AS in_base,
          {", ".join(f"coalesce(r.{c}, b.{c}) AS {c}, b.{c} AS b_{c}" for c in VALUE_COLUMNS)}
   FROM run r LEFT JOIN master b ON r.member_id = b.member_id),
 marked AS (
-  SELECT *, row_number() {_STEP_WINDOW} = 1 AS is_first,
-         {", ".join(f"CASE WHEN row_number() {_STEP_WINDOW} = 1 THEN b_{c} ELSE lag({c}) {_STEP_WINDOW} END AS p_{c}"
+  SELECT *, row_number() {_CHAIN_WINDOW} = 1 AS is_first,
+         {", ".join(f"CASE WHEN row_number() {_CHAIN_WINDOW} = 1 THEN b_{c} ELSE lag({c}) {_CHAIN_WINDOW} END AS p_{c}"
                     for c in VALUE_COLUMNS)}
   FROM state),
 versions AS (
-  SELECT member_id, {", ".join(VALUE_COLUMNS)}, exported_at AS valid_from FROM marked
+  SELECT member_id, {", ".join(VALUE_COLUMNS)}, exported_at AS valid_from, chain FROM marked
   WHERE (is_first AND NOT in_base) OR {" OR ".join(f"{c} IS DISTINCT FROM p_{c}" for c in VALUE_COLUMNS)}
   UNION ALL
-  SELECT {", ".join(MEMBER_COLUMNS)}, CAST(NULL AS TIMESTAMPTZ) FROM master)
-SELECT *, lead(valid_from) OVER (PARTITION BY member_id ORDER BY valid_from NULLS FIRST) AS valid_to,
-       lead(valid_from) OVER (PARTITION BY member_id ORDER BY valid_from NULLS FIRST) IS NULL AS is_current
+  SELECT {", ".join(MEMBER_COLUMNS)}, CAST(NULL AS TIMESTAMPTZ), chain FROM master)
+SELECT * EXCLUDE (chain), lead(valid_from) OVER (PARTITION BY member_id, chain ORDER BY valid_from NULLS FIRST) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY member_id, chain ORDER BY valid_from NULLS FIRST) IS NULL AS is_current
 FROM versions
 """

@@ -4,7 +4,10 @@ State lives in one folder next to the master:
 
 * ``applied/`` - one record per applied file with the step that applied
   it and the folders that step wrote; a step counts as done once its
-  records exist, so they are written last.
+  records exist, so they are written last.  Folders that no record names
+  come from a failed step and are never read.
+* ``lines/step-*`` and ``quarantine/step-*`` - the typed lines that each
+  step applied, from which the history is read, and those it rejected.
 * ``net/step-*`` - the merged per-member, per-column latest values
   (see ``memberflow.operators.increments``) after each step.
 * ``master/step-*`` - the master after each step; the catalog table is
@@ -34,7 +37,7 @@ from memberflow.operators.increments import (
     net_values,
     versioned_changes,
 )
-from memberflow.schema import MEMBER_COLUMNS, MEMBER_TYPES
+from memberflow.schema import MEMBER_COLUMNS
 from memberflow.session import shared_root
 from memberflow.sources.catalog import point_table
 
@@ -67,20 +70,17 @@ def replay_increments(
     base_master: DataFrame,
     state_root: str,
     table: str,
-    quarantine_location: str,
     files_per_step: int | None = None,
     max_steps: int | None = None,
-    history_location: str | None = None,
 ) -> DataFrame:
     """Apply every not yet applied increment file, in export order, once each.
 
     About ``files_per_step`` files form one step after which the master is
     replaced (all pending files when None; files with the same export time
     stay together); ``max_steps`` stops early, as a scheduler or a failure
-    would.  With ``history_location``, every step appends the member
-    versions it created to a history stored there (the loaded rows are
-    appended by the first step).  Returns the master after the last
-    applied step.
+    would.  Returns the master after the last applied step.
+    ``applied_lines`` and ``quarantined_lines`` read what the steps applied
+    and rejected.
     """
     state = ReplayState(state_root)
     applied = state.read_applied(spark)
@@ -110,24 +110,21 @@ def replay_increments(
         group_files = numbered.where(F.col("_group") == g).select("source_file", "exported_at")
         lines = increments.join(group_files.select("source_file"), "source_file", "left_semi")
         good, bad = good_lines(lines)
-        if history_location is not None:
-            before = base_master if master_path is None else spark.read.parquet(master_path)
-            versions = change_versions(before, good)
-            if master_path is None:
-                versions = loaded_versions(base_master).unionByName(versions)
-            versions.write.mode("append").parquet(history_location)
-        changes = versioned_changes(good)
+        tag = f"step-{step:06d}-{uuid.uuid4().hex[:8]}"
+        new_lines, new_bad = f"{state_root}/lines/{tag}", f"{state_root}/quarantine/{tag}"
+        good.write.parquet(new_lines)
+        bad.write.parquet(new_bad)
+        changes = versioned_changes(spark.read.parquet(new_lines))
         if net_path is not None:
             changes = merge_versioned(spark.read.parquet(net_path), changes)
-        tag = f"step-{step:06d}-{uuid.uuid4().hex[:8]}"
         new_net = f"{state_root}/net/{tag}"
         changes.write.parquet(new_net)
         master = apply_net_changes(base_master, net_values(spark.read.parquet(new_net)))
         new_master = f"{state_root}/master/{tag}"
         master.write.parquet(new_master)
-        bad.write.mode("append").parquet(quarantine_location)
         group_files.select(
             "source_file", "exported_at", F.lit(step).alias("step"),
+            F.lit(new_lines).alias("lines_path"), F.lit(new_bad).alias("quarantine_path"),
             F.lit(new_net).alias("net_path"), F.lit(new_master).alias("master_path"),
         ).write.mode("append").parquet(state.applied)
         point_table(spark, table, new_master, "parquet", spark.read.parquet(new_master).schema)
@@ -138,6 +135,23 @@ def replay_increments(
     return spark.read.parquet(master_path)
 
 
+def _written_by_steps(spark: SparkSession, state_root: str, column: str) -> DataFrame | None:
+    """The rows in the folders that the applied steps name in ``column``; None before the first step."""
+    applied = ReplayState(state_root).read_applied(spark)
+    paths = [] if applied is None else [row[0] for row in applied.select(column).distinct().collect()]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def applied_lines(spark: SparkSession, state_root: str) -> DataFrame | None:
+    """Every typed line that the replay has applied, each once."""
+    return _written_by_steps(spark, state_root, "lines_path")
+
+
+def quarantined_lines(spark: SparkSession, state_root: str) -> DataFrame | None:
+    """Every line that the replay could not type, each once, with its ``problem``."""
+    return _written_by_steps(spark, state_root, "quarantine_path")
+
+
 def master_as_of(base_master: DataFrame, increments: DataFrame, as_of) -> DataFrame:
     """The master as it stood after applying every file exported at or before ``as_of``."""
     lines = increments.where(F.col("exported_at") <= F.lit(as_of).cast("timestamp"))
@@ -170,64 +184,32 @@ def master_change_log(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def loaded_versions(base_master: DataFrame) -> DataFrame:
-    """The loaded master rows as the first versions (``valid_from`` NULL)."""
-    return base_master.select(*MEMBER_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from"))
-
-
-def change_versions(before: DataFrame, good: DataFrame) -> DataFrame:
-    """Versions created by applying ``good`` lines to the master ``before``.
+def member_history(base_master: DataFrame, lines: DataFrame | None) -> DataFrame:
+    """Every version of each member with its validity: the loaded row, then one per export time that changed it.
 
-    One row per member and export time that changed at least one column
-    (or added the member).  Lines are first reduced to one row per
-    (member, export time) - a hot member is bounded by the number of
-    export times, not by its lines - and the running state per member is a
-    window over those steps.  Assumes one ``before`` row per member_id.
+    ``lines`` are typed lines in any order, so a file that arrives late takes
+    its place by export time.  Each row of ``base_master`` starts a chain of
+    versions of its own, also where rows share a member_id; a member that is
+    not there has one chain, started by its first line.  Lines are first
+    reduced to one row per (member, export time), so a hot member is bounded
+    by the number of export times.
     """
-    steps = good.groupBy("member_id", "exported_at").agg(*[
-        F.max(F.when(F.col(c).isNotNull(), F.struct(
-            F.col("source_file").alias("file"), F.col("line_no").alias("line"), F.col(c).alias("v"))))
-        .getField("v").alias(c)
-        for c in VALUE_COLUMNS
-    ])
-    upto = Window.partitionBy("member_id").orderBy("exported_at").rowsBetween(Window.unboundedPreceding, 0)
-    running = steps.select("member_id", "exported_at", *[
-        F.max(F.when(F.col(c).isNotNull(), F.struct(F.col("exported_at").alias("ts"), F.col(c).alias("v"))))
-        .over(upto).getField("v").alias(f"_r_{c}")
-        for c in VALUE_COLUMNS
-    ])
-    base = before.select(F.col("member_id").alias("_bid"), *[F.col(c).alias(f"_b_{c}") for c in VALUE_COLUMNS])
-    state = running.join(base, F.col("member_id") == F.col("_bid"), "left").select(
-        "member_id", "exported_at", F.col("_bid").isNotNull().alias("_in_base"),
-        *[F.coalesce(F.col(f"_r_{c}"), F.col(f"_b_{c}")).alias(c) for c in VALUE_COLUMNS],
-        *[F.col(f"_b_{c}") for c in VALUE_COLUMNS],
-    )
-    prev_w = Window.partitionBy("member_id").orderBy("exported_at")
-    first = F.row_number().over(prev_w) == 1
-    marked = state.select(
-        "*",
-        first.alias("_first"),
-        *[F.when(first, F.col(f"_b_{c}")).otherwise(F.lag(c).over(prev_w)).alias(f"_p_{c}") for c in VALUE_COLUMNS],
+    copies = Window.partitionBy("member_id").orderBy(*VALUE_COLUMNS)
+    loaded = base_master.select(
+        *MEMBER_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from"), F.row_number().over(copies).alias("chain")
     )
-    changed = F.lit(False)
-    for c in VALUE_COLUMNS:
-        changed = changed | ~F.col(c).eqNullSafe(F.col(f"_p_{c}"))
-    new_member = F.col("_first") & ~F.col("_in_base")
-    return marked.where(new_member | changed).select(
-        *[F.col(c).cast(MEMBER_TYPES[c]).alias(c) for c in MEMBER_COLUMNS],
-        F.col("exported_at").alias("valid_from"),
-    )
-
-
-def history_versions(base_master: DataFrame, increments: DataFrame) -> DataFrame:
-    """Every version of each member: the loaded row, then one per export time that changed it."""
-    good, _ = good_lines(increments)
-    return loaded_versions(base_master).unionByName(change_versions(base_master, good))
-
-
-def with_validity(versions: DataFrame) -> DataFrame:
-    """Add ``valid_to`` (the next version's start) and ``is_current``."""
-    w = Window.partitionBy("member_id").orderBy(F.col("valid_from").asc_nulls_first())
-    return versions.withColumn("valid_to", F.lead("valid_from").over(w)).withColumn(
-        "is_current", F.col("valid_to").isNull()
+    events = loaded
+    if lines is not None:
+        last = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct("source_file", "line_no", F.col(c).alias("v"))))["v"]
+        steps = lines.groupBy("member_id", F.col("exported_at").alias("valid_from")).agg(*[last(c).alias(c) for c in VALUE_COLUMNS])
+        steps = steps.join(loaded.select("member_id", "chain"), "member_id", "left")
+        events = loaded.unionByName(steps.withColumn("chain", F.coalesce("chain", F.lit(0))))
+    in_order = Window.partitionBy("member_id", "chain").orderBy(F.col("valid_from").asc_nulls_first())
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = events.select(
+        "member_id", *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in VALUE_COLUMNS], "valid_from", "chain"
     )
+    values = F.struct(*VALUE_COLUMNS)
+    versions = states.withColumn("same", values.eqNullSafe(F.lag(values).over(in_order))).where(~F.col("same"))
+    versions = versions.withColumn("valid_to", F.lead("valid_from").over(in_order))
+    return versions.select(*MEMBER_COLUMNS, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))

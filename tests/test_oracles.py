@@ -67,18 +67,12 @@ CASES = {
 }
 
 
-# Jobs defined only for a master with one row per member id.
-ONE_ROW_PER_MEMBER = {"master_history"}
-
-
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")
-    if name in ONE_ROW_PER_MEMBER and folder == "odd":
-        pytest.skip("the odd snapshot has several master rows per member id; history assumes one")
     job, sql = CASES[name]
     df = job(spark, data_dir)
     cols, expected = duckdb_rows(data_dir, sql)

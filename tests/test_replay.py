@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from memberflow.operators.increments import increment_net_changes
+from memberflow.operators.increments import good_lines, increment_net_changes
 from memberflow.plans import replay
 from memberflow.schema import MEMBER_COLUMNS
 
@@ -57,28 +58,27 @@ def expected():
 
 
 def test_replay_applies_in_export_order(spark, scratch_dir):
-    out = replay.replay_increments(spark, feed(spark), master(spark), f"{scratch_dir}/state", "replay_a",
-                                   f"{scratch_dir}/quarantine")
+    out = replay.replay_increments(spark, feed(spark), master(spark), f"{scratch_dir}/state", "replay_a")
     assert rows(out) == expected()
-    assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == 2
+    assert replay.quarantined_lines(spark, f"{scratch_dir}/state").count() == 2
 
 
 def test_stopping_and_resuming_equals_one_run(spark, scratch_dir):
-    state, q = f"{scratch_dir}/state", f"{scratch_dir}/quarantine"
-    first = replay.replay_increments(spark, feed(spark), master(spark), state, "replay_b", q, files_per_step=1, max_steps=2)
+    state = f"{scratch_dir}/state"
+    first = replay.replay_increments(spark, feed(spark), master(spark), state, "replay_b", files_per_step=1, max_steps=2)
     assert rows(first) != expected()
-    done = replay.replay_increments(spark, feed(spark), master(spark), state, "replay_b", q, files_per_step=1)
+    done = replay.replay_increments(spark, feed(spark), master(spark), state, "replay_b", files_per_step=1)
     assert rows(done) == expected()
     assert rows(spark.table("replay_b")) == expected()
-    again = replay.replay_increments(spark, feed(spark), master(spark), state, "replay_b", q, files_per_step=1)
+    again = replay.replay_increments(spark, feed(spark), master(spark), state, "replay_b", files_per_step=1)
     assert rows(again) == expected()
 
 
 def test_late_file_applied_after_later_exports_does_not_win(spark, scratch_dir):
-    state, q = f"{scratch_dir}/state", f"{scratch_dir}/quarantine"
+    state = f"{scratch_dir}/state"
     without_f0 = feed(spark).where(F.col("source_file") != "f0")
-    replay.replay_increments(spark, without_f0, master(spark), state, "replay_c", q)
-    out = replay.replay_increments(spark, feed(spark), master(spark), state, "replay_c", q)
+    replay.replay_increments(spark, without_f0, master(spark), state, "replay_c")
+    out = replay.replay_increments(spark, feed(spark), master(spark), state, "replay_c")
     assert rows(out) == expected()
 
 
@@ -87,7 +87,7 @@ def test_as_of_and_history(spark):
     at = replay.master_as_of(base, feed(spark), dt.datetime(2017, 1, 1, 2))
     got = {r.member_id: (r.name, r.posts, r.email) for r in at.collect()}
     assert got[1] == ("ann2", 5, "a@x.org") and got[3] == (None, None, "c@y.org")
-    history = replay.with_validity(replay.history_versions(base, feed(spark)))
+    history = replay.member_history(base, good_lines(feed(spark))[0])
     ann = history.where("member_id = 1").orderBy(F.col("valid_from").asc_nulls_first()).collect()
     assert [r.name for r in ann] == ["ann", "late", "ann2", "ann2", "ann3"]
     assert [r.is_current for r in ann] == [False, False, False, False, True]
@@ -99,11 +99,40 @@ def test_net_changes_take_last_non_null_value(spark):
     assert got == {1: ("ann3", 7, 4), 3: ("cat", None, 2)}
 
 
-def test_history_appended_per_step_equals_one_pass(spark, scratch_dir):
-    base = master(spark)
-    replay.replay_increments(spark, feed(spark), base, f"{scratch_dir}/state", "replay_h", f"{scratch_dir}/q",
-                             files_per_step=1, history_location=f"{scratch_dir}/history")
-    stepped = spark.read.parquet(f"{scratch_dir}/history")
-    one_pass = replay.history_versions(base, feed(spark))
-    key = lambda r: tuple((v is None, str(v)) for v in r)
-    assert sorted(map(tuple, stepped.collect()), key=key) == sorted(map(tuple, one_pass.collect()), key=key)
+def in_any_order(df):
+    return sorted(map(tuple, df.collect()), key=lambda row: [(v is None, str(v)) for v in row])
+
+
+def test_history_is_the_same_after_a_failed_step_and_a_late_file(spark, scratch_dir, monkeypatch):
+    base, state = master(spark), f"{scratch_dir}/state"
+    on_time = feed(spark).where(F.col("source_file") != "f0")
+    replay.replay_increments(spark, on_time, base, state, "replay_h", files_per_step=1, max_steps=1)
+
+    def fail(*_):
+        raise RuntimeError("made-up failure after the step's lines are stored")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(replay, "apply_net_changes", fail)
+        with pytest.raises(RuntimeError):
+            replay.replay_increments(spark, on_time, base, state, "replay_h")
+    replay.replay_increments(spark, on_time, base, state, "replay_h")
+    replay.replay_increments(spark, feed(spark), base, state, "replay_h")
+
+    good, bad = good_lines(feed(spark))
+    stepped = replay.member_history(base, replay.applied_lines(spark, state))
+    assert in_any_order(stepped) == in_any_order(replay.member_history(base, good))
+    assert in_any_order(replay.quarantined_lines(spark, state)) == in_any_order(bad)
+    assert rows(stepped.where("is_current")) == expected()
+
+
+def test_loaded_rows_of_one_member_have_separate_histories(spark):
+    base = master(spark).union(master(spark).where("member_id = 1").withColumn("name", F.lit("ann2")))
+    history = replay.member_history(base, good_lines(feed(spark).where("source_file = 'f1'"))[0]).where("member_id = 1")
+    found = {(r.name, r.valid_from is None, r.is_current) for r in history.collect()}
+    assert history.count() == 3
+    assert found == {("ann", True, False), ("ann2", False, True), ("ann2", True, True)}
+
+
+def test_history_without_lines_is_the_loaded_master(spark, scratch_dir):
+    history = replay.member_history(master(spark), replay.applied_lines(spark, f"{scratch_dir}/none"))
+    assert rows(history) == rows(master(spark)) and history.where("is_current").count() == 2
