@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +29,7 @@ class Codec:
             codec = shared.value
             return pd.Series([codec.decode(np.asarray(x).tolist()) for x in ids], dtype=object)
 
-        self.encode, self.decode = encode, decode
+        self.shared, self.encode, self.decode = shared, encode, decode
 
 
 def encode_documents(docs: DataFrame, vocabulary_file: str, text_column: str = "text") -> DataFrame:
@@ -41,12 +42,23 @@ def encode_documents(docs: DataFrame, vocabulary_file: str, text_column: str = "
 
 
 def round_trip(docs: DataFrame, vocabulary_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``: digests of each whole text's ids and of the text they decode to."""
-    codec = Codec(docs.sparkSession, vocabulary_file)
-    encoded = docs.select(F.col(id_column).alias("doc_id"), codec.encode(F.col(text_column)).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    """``(doc_id, n_tokens, ids_sha256, decoded_sha256)``: digests of each whole text's ids and of the text they decode to.
+
+    A null text counts as empty.  Each text is digested as soon as it is
+    encoded, so a worker holds the ids of one document at a time.
+    """
+    shared = Codec(docs.sparkSession, vocabulary_file).shared
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text in texts:
+            ids = shared.value.encode(text or "")
+            rows.append((len(ids), _sha256(" ".join(map(str, ids))), _sha256(shared.value.decode(ids))))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select(F.col(id_column).alias("doc_id"), digests(F.col(text_column)).alias("found")).select("doc_id", "found.*")
+
+
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
