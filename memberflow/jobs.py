@@ -115,6 +115,11 @@ def member_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_plan.publish_member_reports(spark, forum_members(spark, data_dir), f"{root}/reports", database=db)
 
 
+def member_report_by_zone(spark: SparkSession, data_dir: str, zone: str = "Pacific/Auckland") -> DataFrame:
+    """The most frequent birth day, least frequent birth month and peak sign-up year for a time zone."""
+    return report_plan.extremes_by_zone(forum_members(spark, data_dir), zone)
+
+
 def report_top_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The printed top rows of the six tabular reports, with positions, in a repeatable order."""
     return report_plan.report_top_rows(forum_members(spark, data_dir))

@@ -174,6 +174,15 @@ def member_report(members: DataFrame, zone: str = "UTC") -> DataFrame:
 _EXTREMES = ["most_frequent_birth_day", "least_frequent_birth_month", "peak_signup_year"]
 
 
+def extremes_by_zone(members: DataFrame, zone: str) -> DataFrame:
+    """The birthday and sign-up extremes as ``report, item, value`` rows, with sign-up years on the zone's clocks."""
+    return stack_reports({
+        "most_frequent_birth_day": extreme_rows(reports.birth_day_counts(members), "bday_day", "birthdays"),
+        "least_frequent_birth_month": extreme_rows(reports.birth_month_counts(members), "bday_month", "birthdays", largest=False),
+        "peak_signup_year": extreme_rows(reports.signup_year_counts(members, zone), "year_joined", "signups"),
+    })
+
+
 def publish_member_reports(
     spark: SparkSession, members: DataFrame, root: str, fmt: str = AVRO, database: str | None = None
 ) -> DataFrame:
@@ -246,10 +255,10 @@ def _tabular_sql() -> dict[str, str]:
     }
 
 
-def _stacked_sql() -> str:
+def _extremes_sql(year: str) -> list[str]:
     from memberflow.operators import reports as s
 
-    parts = [
+    return [
         f"""SELECT 'most_frequent_birth_day' AS report, CAST(bday_day AS VARCHAR) AS item, n AS value FROM (
               SELECT bday_day, count(*) AS n FROM forum_members WHERE {s.VALID_BIRTHDAY_SQL} GROUP BY 1)
             QUALIFY n = max(n) OVER ()""",
@@ -257,9 +266,13 @@ def _stacked_sql() -> str:
               SELECT bday_month, count(*) AS n FROM forum_members WHERE {s.VALID_BIRTHDAY_SQL} GROUP BY 1)
             QUALIFY n = min(n) OVER ()""",
         f"""SELECT 'peak_signup_year', CAST(y AS VARCHAR), n FROM (
-              SELECT {s.UTC_YEAR_SQL} AS y, count(*) AS n FROM forum_members WHERE joined IS NOT NULL GROUP BY 1)
+              SELECT {year} AS y, count(*) AS n FROM forum_members WHERE joined IS NOT NULL GROUP BY 1)
             QUALIFY n = max(n) OVER ()""",
     ]
+
+
+def _stacked_sql() -> str:
+    parts = _extremes_sql(reports.UTC_YEAR_SQL)
     for name, sql in _tabular_sql().items():
         _, key, measure = TABULAR_REPORTS[name]
         body = sql.strip()
@@ -280,6 +293,9 @@ def _top_rows_sql() -> str:
 
 
 MEMBER_REPORT_SQL = _stacked_sql()
+MEMBER_REPORT_BY_ZONE_SQL = " UNION ALL ".join(
+    f"({part})" for part in _extremes_sql("year(timezone('Pacific/Auckland', to_timestamp(joined)))")
+)
 REPORT_TOP_ROWS_SQL = _top_rows_sql()
 
 

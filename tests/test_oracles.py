@@ -26,6 +26,7 @@ CASES = {
     "referral_pairs": (jobs.referral_pairs, referrals.REFERRAL_PAIRS_SQL),
     "referral_counts": (jobs.referral_counts, referrals.REFERRAL_COUNTS_SQL),
     "member_report": (jobs.member_report, member_report.MEMBER_REPORT_SQL),
+    "member_report_by_zone": (jobs.member_report_by_zone, member_report.MEMBER_REPORT_BY_ZONE_SQL),
     "report_top_rows": (jobs.report_top_rows, member_report.REPORT_TOP_ROWS_SQL),
     "provider_member_counts": (jobs.provider_member_counts, reports.PROVIDER_MEMBER_COUNTS_SQL),
     "domain_counts": (jobs.domain_counts, reports.DOMAIN_COUNTS_SQL),
