@@ -43,14 +43,15 @@ def link_to_first(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
     ``(a, b)``, each once, and returns those that are links.  Most groups come
     together this way with one pair for each row.  Unsettled are the members,
     again as ``(bucket, node)`` and with their ``component`` so far, of buckets
-    that hold several components; only these can have links that still matter.
+    that hold several components besides the smallest node, which has been
+    compared with all others; only these can have links that still matter.
     """
     shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
     shared = materialize(shared.where("first < last").select("bucket", "first"), "buckets")
     members = materialize(members.join(shared, "bucket"), "members")
     links = materialize(verify(_ordered(members.select(F.col("first").alias("a"), F.col("node").alias("b")))), "links")
     components = connected_components(links)
-    labelled = members.join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    labelled = members.where("node != first").join(components, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
     labelled = materialize(labelled, "members")
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return links, materialize(labelled.join(mixed.select("bucket"), "bucket"), "unsettled")

@@ -26,35 +26,60 @@ COLUMNS, TOGETHER = 4096, 10_000
 #: Odd multipliers that spread the hashes.
 STEP, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
+#: The bits of a hash that choose its bin.
+LOW = np.uint64(0xFFFFFFFF)
+#: Joining neighbours at these distances in turn makes single characters into shingles.
+DOUBLINGS = (1, 2, 4)
+#: For each bin of a signature, the order in which it borrows from others.
+LENDERS = np.random.default_rng(0).permuted(np.tile(np.arange(BANDS * ROWS), (BANDS * ROWS, 1)), axis=1)
+#: Lines whose signatures are made together; their arrays fit a processor's cache.
+AT_ONCE = 256
+
+
+def _characters(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all lines in a row, and each line's number of shingles.  Shorter lines are filled up with null characters."""
+    padded = [line.ljust(SHINGLE, "\0") for line in lines]
+    chars = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    return chars, np.array([len(line) - SHINGLE + 1 for line in padded])
+
+
+def _within_lines(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``values``, one for each place in a row of lines, without those of shingles that reach into the next line."""
+    inside = np.ones(len(values) + SHINGLE - 1, bool)
+    ends = np.cumsum(counts + SHINGLE - 1)
+    for n in range(1, SHINGLE):
+        inside[ends - n] = False
+    return values[inside[: len(values)]]
+
+
+def _starts(values: np.ndarray) -> np.ndarray:
+    """Marks the first of each run of equal values."""
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return first
 
 
 def band_keys(lines: list[str]) -> np.ndarray:
     """One row for each line with the keys of its bands."""
     bins = BANDS * ROWS
-    padded = [line.ljust(SHINGLE, "\0") for line in lines]
-    starts = np.array([len(line) - SHINGLE + 1 for line in padded])
-    chars = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    hashes = np.zeros(len(chars) - SHINGLE + 1, np.uint64)
-    for n in range(SHINGLE):
-        hashes *= STEP
-        hashes += chars[n : n + len(hashes)]
-    inside = np.ones(len(chars), bool)
-    ends = np.cumsum(starts + SHINGLE - 1)
-    for n in range(1, SHINGLE):
-        inside[ends - n] = False
-    hashes = hashes[inside[: len(hashes)]]
+    hashes, counts = _characters(lines)
+    for n in DOUBLINGS:
+        hashes = hashes[:-n] * np.uint64(pow(int(STEP), n, 1 << 64)) + hashes[n:]
+    hashes = _within_lines(hashes, counts)
     hashes ^= hashes >> np.uint64(29)
     hashes *= MIX
     hashes ^= hashes >> np.uint64(32)
-    places = np.repeat(np.arange(len(lines)) * bins, starts) + (hashes % np.uint64(bins)).astype(np.int64)
+    places = np.repeat(np.arange(len(lines)) * bins, counts) + ((hashes & LOW) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
     smallest = np.full(len(lines) * bins, EMPTY)
     np.minimum.at(smallest, places, hashes)
     smallest = smallest.reshape(-1, bins)
     # Empty bins take the value of the first full one in an order of their own.
-    order, filled = np.random.default_rng(0).permuted(np.tile(np.arange(bins), (bins, 1)), axis=1), smallest.copy()
+    filled = smallest.copy()
     row, column = np.nonzero(smallest == EMPTY)
     for n in range(bins):
-        value = smallest[row, order[column, n]]
+        if not len(row):
+            break
+        value = smallest[row, LENDERS[column, n]]
         found = value != EMPTY
         filled[row[found], column[found]] = value[found]
         row, column = row[~found], column[~found]
@@ -66,17 +91,28 @@ def band_keys(lines: list[str]) -> np.ndarray:
 
 
 def _bands(lines: pd.Series) -> pd.Series:
-    return pd.Series(list(band_keys(lines.tolist())), dtype=object)
+    parts = (band_keys(lines.iloc[n : n + AT_ONCE].tolist()) for n in range(0, len(lines), AT_ONCE))
+    return pd.Series([keys for part in parts for keys in part], dtype=object)
 
 
-def shingles(line: str) -> set[str]:
-    return {line[n : n + SHINGLE] for n in range(max(len(line) - SHINGLE, 0) + 1)}
+def shingles(lines: list[str]) -> list[np.ndarray]:
+    """The distinct shingles of each line as sorted numbers; equal numbers within one call mean equal shingles."""
+    codes, counts = _characters(lines)
+    for n in DOUBLINGS:
+        bits = int(codes.max()).bit_length()
+        if bits > 32:
+            codes = np.unique(codes, return_inverse=True)[1].astype(np.uint64)
+            bits = 32
+        codes = codes[:-n] << np.uint64(bits) | codes[n:]
+    found = [np.sort(x) for x in np.split(_within_lines(codes, counts), np.cumsum(counts)[:-1])]
+    return [x[_starts(x)] for x in found]
 
 
 def similarity_of(a: str, b: str) -> float:
     """Jaccard similarity of two lines' character shingles."""
-    first, second = shingles(a), shingles(b)
-    common = len(first & second)
+    first, second = shingles([a, b])
+    both = np.sort(np.concatenate([first, second]))
+    common = np.count_nonzero(both[1:] == both[:-1])
     return common / (len(first) + len(second) - common)
 
 
@@ -86,16 +122,21 @@ def _similarities(a: pd.Series, b: pd.Series) -> pd.Series:
 
 def similar_pairs(lines: list[str], threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of lines whose similarity reaches the threshold, through products of their shingle matrix."""
-    numbers: dict[str, int] = {}
-    columns = [[numbers.setdefault(x, len(numbers)) for x in shingles(line)] for line in lines]
-    sizes = np.array([len(x) for x in columns])
-    row, column = np.repeat(np.arange(len(lines)), sizes), np.concatenate(columns)
+    found = shingles(lines)
+    sizes = np.array([len(x) for x in found])
+    codes, row = np.concatenate(found), np.repeat(np.arange(len(lines)), sizes)
+    order = np.argsort(codes)
+    codes, row = codes[order], row[order]
+    # Only shingles of several lines count as common ones.
+    alone = _starts(codes)
+    alone[:-1] &= alone[1:]
+    codes, row = codes[~alone], row[~alone]
+    column = np.cumsum(_starts(codes)) - 1
+    width = int(column[-1]) + 1 if len(column) else 0
     common = np.zeros((len(lines), len(lines)), np.float32)
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    for low in range(0, len(numbers), COLUMNS):
+    for low in range(0, width, COLUMNS):
         part = slice(*np.searchsorted(column, (low, low + COLUMNS)))
-        matrix = np.zeros((len(lines), min(COLUMNS, len(numbers) - low)), np.float32)
+        matrix = np.zeros((len(lines), min(COLUMNS, width - low)), np.float32)
         matrix[row[part], column[part] - low] = 1
         common += matrix @ matrix.T
     together = sizes[:, None] + sizes - common.astype(np.float64)
