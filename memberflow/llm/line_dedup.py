@@ -1,9 +1,11 @@
 """Fuzzy removal of repeated lines by MinHash.
 
-A line's signature keeps the smallest hash of its character shingles in each of
-a number of bins; an empty bin borrows from another in a fixed order.  Lines that
-agree on a band of the signature are candidates, their shingle sets are compared
-exactly, and of each connected component one line stays.
+Lines are compared by their shingles of 5 characters, so that lines from about
+50 characters on stay similar when one character changes; longer shingles would
+lose ordinary near copies.  A line's signature keeps the smallest hash of its
+shingles in each of a number of bins; an empty bin borrows from another in a
+fixed order.  Lines that agree on a band of the signature are candidates, their
+shingle sets are compared exactly, and of each connected component one line stays.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from memberflow.llm.storage import broadcast_if_small
 from memberflow.llm.tiles import roots_of, tiles
 from memberflow.session import materialize
 
-SHINGLE = 8
+SHINGLE = 5
 #: Two lines of similarity 0.8 share one of the bands with a chance of 0.996.
 BANDS, ROWS = 14, 5
 #: Shingles in a part of a tile's matrix, and rows of tiles that a task takes at a time.
@@ -29,7 +31,7 @@ EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: The bits of a hash that choose its bin.
 LOW = np.uint64(0xFFFFFFFF)
 #: Joining neighbours at these distances in turn makes single characters into shingles.
-DOUBLINGS = (1, 2, 4)
+JOINS = (1, 2, 1)
 #: For each bin of a signature, the order in which it borrows from others.
 LENDERS = np.random.default_rng(0).permuted(np.tile(np.arange(BANDS * ROWS), (BANDS * ROWS, 1)), axis=1)
 #: Lines whose signatures are made together; their arrays fit a processor's cache.
@@ -63,7 +65,7 @@ def band_keys(lines: list[str]) -> np.ndarray:
     """One row for each line with the keys of its bands."""
     bins = BANDS * ROWS
     hashes, counts = _characters(lines)
-    for n in DOUBLINGS:
+    for n in JOINS:
         hashes = hashes[:-n] * np.uint64(pow(int(STEP), n, 1 << 64)) + hashes[n:]
     hashes = _within_lines(hashes, counts)
     hashes ^= hashes >> np.uint64(29)
@@ -98,7 +100,7 @@ def _bands(lines: pd.Series) -> pd.Series:
 def shingles(lines: list[str]) -> list[np.ndarray]:
     """The distinct shingles of each line as sorted numbers; equal numbers within one call mean equal shingles."""
     codes, counts = _characters(lines)
-    for n in DOUBLINGS:
+    for n in JOINS:
         bits = int(codes.max()).bit_length()
         if bits > 32:
             codes = np.unique(codes, return_inverse=True)[1].astype(np.uint64)
@@ -172,11 +174,11 @@ def _with_lines(texts: pd.Series, kept: pd.Series) -> pd.Series:
 def repeated_lines_removed(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with only the first of each component of similar lines left in ``text``, over the whole table.
 
-    Lines are linked if their shingles' Jaccard similarity is at least
-    ``threshold``; the first is that of the smallest ``doc_id`` and line number.
-    Every row stays, if need be with an empty text; lines of nothing but spaces
-    stay too, and null stays null.  Rows that share a ``doc_id`` are taken for
-    copies of one row.  A column ``n_chars`` is set to the new text's length.
+    Lines are linked if the Jaccard similarity of their shingles of 5 characters
+    is at least ``threshold``; the first is that of the smallest ``doc_id`` and
+    line number.  Every row stays, if need be with an empty text; lines of nothing
+    but spaces stay too, and null stays null.  Rows that share a ``doc_id`` are
+    taken for copies of one row.  A column ``n_chars`` is set to the new text's length.
     """
     bands, similarity = F.pandas_udf(_bands, "array<long>"), F.pandas_udf(_similarities, "double")
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line")).where(F.trim("line") != "")

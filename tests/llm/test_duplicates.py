@@ -7,7 +7,6 @@ import random
 import numpy as np
 import pytest
 import xxhash
-
 from memberflow.llm import embeddings, line_dedup, simhash, tiles
 from memberflow.llm.components import connected_components
 
@@ -107,6 +106,14 @@ def test_one_of_each_group_of_similar_lines_stays(spark):
     assert line_dedup.repeated_lines_removed(docs.limit(0)).count() == 0
 
 
+def test_a_line_of_60_characters_with_one_changed_is_a_near_copy(spark):
+    chance = random.Random(7)
+    lines = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz ", k=60)) for _ in range(50)]
+    copies = [f"{line[:30]}#{line[31:]}" for line in lines]
+    docs = spark.createDataFrame([(0, "\n".join(lines)), (1, "\n".join(copies))], "doc_id long, text string")
+    assert {row.doc_id: row.text for row in line_dedup.repeated_lines_removed(docs).collect()} == {0: "\n".join(lines), 1: ""}
+
+
 def test_bands_find_similar_lines_of_every_length():
     chance = random.Random(1)
     found = tried = 0
