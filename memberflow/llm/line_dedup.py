@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from memberflow.llm.components import connected_components, link_to_first
 from memberflow.llm.storage import broadcast_if_small
-from memberflow.llm.tiles import roots_of, tiles
+from memberflow.llm.tiles import roots_of, task_of_tile, tiles
 from memberflow.session import materialize
 
 SHINGLE = 5
@@ -199,8 +199,7 @@ def repeated_lines_removed(docs: DataFrame, threshold: float = 0.8) -> DataFrame
 
     links, unsettled = link_to_first(firsts.select(F.explode("bands").alias("bucket"), "node"), verify)
     compared = tiles(unsettled.join(texts_of(unsettled.select("node")), "node"), ["bucket"])
-    tasks = F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(1 + unsettled.count() // TOGETHER))
-    more = compared.groupBy(tasks.alias("task")).applyInPandas(_links_in_tiles(threshold), "a long, b long")
+    more = compared.groupBy(task_of_tile(unsettled, ["bucket"], TOGETHER).alias("task")).applyInPandas(_links_in_tiles(threshold), "a long, b long")
     groups = connected_components(links.union(more))
     labelled = firsts.join(groups, "node", "left").select("place", F.coalesce("component", "node").alias("component"))
     kept = labelled.groupBy("component").agg(F.min("place").alias("place"))

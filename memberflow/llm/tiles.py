@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from memberflow.llm.storage import broadcast_if_small
@@ -13,6 +13,11 @@ from memberflow.session import materialize
 BLOCK = 1024
 
 
+def _blocks() -> Column:
+    """The number of blocks of a bucket of ``count`` members."""
+    return F.ceil(F.col("count") / BLOCK)
+
+
 def tiles(members: DataFrame, bucket: list[str]) -> DataFrame:
     """``members`` with their ``block`` and the tiles they take part in, as columns ``low`` and ``high``.
 
@@ -20,12 +25,22 @@ def tiles(members: DataFrame, bucket: list[str]) -> DataFrame:
     blocks makes a tile.  A small bucket is one block and one tile.
     """
     large = materialize(members.groupBy(bucket).count().where(F.col("count") > BLOCK), "buckets")
-    blocks = F.coalesce(F.ceil(F.col("count") / BLOCK), F.lit(1)).cast("int")
+    blocks = F.coalesce(_blocks(), F.lit(1)).cast("int")
     members = members.join(broadcast_if_small(large), bucket, "left").withColumn("block", F.pmod(F.hash("node"), blocks))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     return members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("count", "other")
 
 
+def task_of_tile(members: DataFrame, bucket: list[str], rows: int) -> Column:
+    """A number for each tile of ``members`` that brings tiles of about ``rows`` rows together.
+
+    Each member of a bucket is in as many tiles as the bucket has blocks, so the
+    rows are counted as they are in the tiles.
+    """
+    total = members.groupBy(bucket).count().agg(F.sum(F.col("count") * _blocks())).first()[0] or 0
+    return F.pmod(F.xxhash64(*bucket, "low", "high"), F.lit(1 + total // rows))
+
+
 def roots_of(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
     """For each of ``count`` places the smallest one that the links between places ``a`` and ``b`` reach."""
     root = np.arange(count)

@@ -7,6 +7,8 @@ import random
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
+
 from memberflow.llm import embeddings, line_dedup, simhash, tiles
 from memberflow.llm.components import connected_components
 
@@ -146,6 +148,15 @@ def test_line_components_equal_brute_force(spark, monkeypatch, block):
     assert kept == set(expected.values())
 
 
+def test_tasks_stay_small_however_large_a_bucket_is(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "BLOCK", 16)
+    for size in (100, 1600):
+        members = spark.range(size).select((F.col("id") % 2 * F.col("id")).alias("bucket"), F.col("id").alias("node"))
+        task = tiles.task_of_tile(members, ["bucket"], 1000)
+        rows = [row["count"] for row in tiles.tiles(members, ["bucket"]).groupBy(task.alias("task")).count().collect()]
+        assert sum(rows) >= size and max(rows) < 2000
+
+
 def test_vector_groups_equal_brute_force(spark, monkeypatch):
     random_vectors = np.random.default_rng(2)
     rows: list = [None, [], [0.0] * 16, [float("nan")] * 16, [1.0, None] * 8, [float("inf")] + [1.0] * 15, [1.0, 2.0], [2.0, 4.0]]
