@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from memberflow.llm.components import connected_components, link_to_first
 from memberflow.llm.storage import broadcast_if_small
-from memberflow.llm.tiles import roots_of, task_of_tile, tiles
+from memberflow.llm.tiles import links_in_tiles
 from memberflow.session import materialize
 
 SHINGLE = 5
 #: Two lines of similarity 0.8 share one of the bands with a chance of 0.996.
 BANDS, ROWS = 14, 5
-#: Shingles in a part of a tile's matrix, and rows of tiles that a task takes at a time.
-COLUMNS, TOGETHER = 4096, 10_000
+#: Shingles in a part of a tile's matrix.
+COLUMNS = 4096
 #: Odd multipliers that spread the hashes.
 STEP, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -145,22 +145,6 @@ def similar_pairs(lines: list[str], threshold: float) -> tuple[np.ndarray, np.nd
     return np.nonzero(np.triu(common / together >= threshold, 1))
 
 
-def _links_in_tiles(threshold: float):
-    """A function from the lines of some tiles to links that join the similar lines of each."""
-
-    def links(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [np.zeros((0, 2), np.int64)]
-        rows = rows.sort_values(["bucket", "low", "high", "node"])
-        key, node, line = rows[["bucket", "low", "high"]].to_numpy(), rows["node"].to_numpy(), rows["line"].to_numpy()
-        bounds = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]).any(axis=1), True])
-        for low, high in zip(bounds, bounds[1:]):
-            root = roots_of(*similar_pairs(line[low:high].tolist(), threshold), high - low)
-            found.append(np.stack([node[low + root], node[low:high]], axis=1)[root != np.arange(high - low)])
-        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
-
-    return links
-
-
 def _with_lines(texts: pd.Series, kept: pd.Series) -> pd.Series:
     """The texts with their blank lines and those of the given numbers."""
 
@@ -198,8 +182,8 @@ def repeated_lines_removed(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         return pairs.where(similarity("line_a", "line_b") >= threshold).select("a", "b")
 
     links, unsettled = link_to_first(firsts.select(F.explode("bands").alias("bucket"), "node"), verify)
-    compared = tiles(unsettled.join(texts_of(unsettled.select("node")), "node"), ["bucket"])
-    more = compared.groupBy(task_of_tile(unsettled, ["bucket"], TOGETHER).alias("task")).applyInPandas(_links_in_tiles(threshold), "a long, b long")
+    compared = unsettled.join(texts_of(unsettled.select("node")), "node")
+    more = links_in_tiles(compared, unsettled, "line", lambda found: similar_pairs(found.tolist(), threshold))
     groups = connected_components(links.union(more))
     labelled = firsts.join(groups, "node", "left").select("place", F.coalesce("component", "node").alias("component"))
     kept = labelled.groupBy("component").agg(F.min("place").alias("place"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from memberflow.llm.components import connected_components, link_to_first
 from memberflow.llm.storage import broadcast_if_small
+from memberflow.llm.tiles import links_in_tiles
 from memberflow.session import materialize
 
 #: Shingles whose bits are counted at a time.
@@ -65,6 +66,12 @@ def _buckets(value: Column, distance: int) -> Column:
     return F.transform(chains, lambda x: F.xxhash64(x["number"], value.bitwiseAND(x["mask"])))
 
 
+def near_pairs(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of places whose fingerprints differ in at most ``distance`` bits."""
+    bits = prints.view(np.uint64)
+    return np.nonzero(np.triu(np.bitwise_count(bits[:, None] ^ bits) <= distance, 1))
+
+
 def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """``(doc_id, fingerprint, component_id)``, one row for each row of ``docs``.
 
@@ -79,9 +86,8 @@ def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     members = firsts.select(F.explode(_buckets(F.col("print"), distance)).alias("bucket"), F.col("print").alias("node"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
     links, unsettled = link_to_first(members, lambda pairs: pairs.where(near))
-    others = unsettled.select("bucket", F.col("node").alias("b"), F.col("component").alias("other"))
-    more = unsettled.withColumnRenamed("node", "a").join(others, "bucket").where(F.col("component") < F.col("other")).where(near)
-    groups = connected_components(links.union(more.select("a", "b")))
+    more = links_in_tiles(unsettled, unsettled, "node", lambda values: near_pairs(values, distance))
+    groups = connected_components(links.union(more))
     labelled = firsts.join(groups.withColumnRenamed("node", "print"), "print", "left").select("print", "first", F.coalesce("component", "print").alias("component"))
     lowest = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
     labels = materialize(labelled.join(lowest, "component").select("print", "component_id"), "labels")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from memberflow.session import materialize
 
 #: Members in a block of a large bucket.
 BLOCK = 1024
+#: Rows of tiles that a task takes at a time.
+TOGETHER = 10_000
 
 
 def _blocks() -> Column:
@@ -51,3 +56,25 @@ def roots_of(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
         root = root[root]
         if (root == before).all():
             return root
+
+
+def links_in_tiles(members: DataFrame, sizes: DataFrame, column: str, pairs: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Links ``(a, b)`` that join the nodes of each bucket whose values in ``column`` are similar.
+
+    ``pairs`` takes the values of a tile and returns the places of those that are
+    similar.  A tile gives at most one link for each node, however many pairs it
+    has.  ``sizes`` is a stored table with the buckets of ``members``.
+    """
+
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [np.zeros((0, 2), np.int64)]
+        rows = rows.sort_values(["bucket", "low", "high", "node"])
+        key, node, value = rows[["bucket", "low", "high"]].to_numpy(), rows["node"].to_numpy(), rows[column].to_numpy()
+        bounds = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]).any(axis=1), True])
+        for low, high in zip(bounds, bounds[1:]):
+            root = roots_of(*pairs(value[low:high]), high - low)
+            found.append(np.stack([node[low + root], node[low:high]], axis=1)[root != np.arange(high - low)])
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+
+    task = task_of_tile(sizes, ["bucket"], TOGETHER).alias("task")
+    return tiles(members, ["bucket"]).groupBy(task).applyInPandas(links, "a long, b long")

@@ -76,6 +76,29 @@ def test_simhash_groups_equal_brute_force(spark, documents):
     assert simhash.simhash_groups(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [1024, 32])
+def test_links_of_a_large_bucket_do_not_grow_with_its_square(spark, monkeypatch, block):
+    """Fingerprints near each other, whose buckets all begin with one that is far from them."""
+    base, low = 0x7FFFFFFFFFFFFFFF, range(16)
+    near = sorted({base ^ (1 << a | 1 << b) for a in low for b in low} | {base})
+    first = [x & 0x7FFF00000000FFFF for x in near] + [0x7FFFFFFF00000000, 0x0000FFFFFFFF0000 - (1 << 63)]
+    prints = dict(enumerate(near + first))
+    counts = []
+
+    def counted(links):
+        counts.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(tiles, "BLOCK", block)
+    monkeypatch.setattr(simhash, "connected_components", counted)
+    monkeypatch.setattr(simhash, "fingerprint", lambda text, shingle_words: text.cast("long"))
+    docs = spark.createDataFrame([(n, str(x)) for n, x in prints.items()], "doc_id long, text string")
+    found = {row.doc_id: row.component_id for row in simhash.simhash_groups(docs).collect()}
+    assert found == components(prints, lambda a, b: ((prints[a] ^ prints[b]) % (1 << 64)).bit_count() <= 3)
+    blocks = -(-len(prints) // block)
+    assert len(near) < counts[0] < 64 * len(prints) * blocks
+
+
 @pytest.mark.parametrize("distance", [1, 3, 6])
 def test_every_pair_within_the_distance_shares_a_bucket(spark, distance):
     chance = random.Random(distance)
