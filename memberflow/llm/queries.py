@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from memberflow.llm import bpe, decontamination, embeddings, line_dedup, quality, secret_scan, sharding, simhash, token_counts
+from memberflow.llm import (
+    bpe, decontamination, embeddings, line_dedup, quality, quality_rules, secret_scan, sharding, simhash, token_counts, whitening,
+)
 from memberflow.sources.tables import read_table
 
 
@@ -57,3 +59,13 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-equal vectors of each embedding."""
     return embeddings.similar_vectors(read_table(spark, folder, "embeddings"))
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """What the quality rules measure in each document, and whether it breaks none."""
+    return quality_rules.rule_report(read_table(spark, folder, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their eight widest directions, scaled to equal variance."""
+    return whitening.whitened_components(read_table(spark, folder, "embeddings"))
