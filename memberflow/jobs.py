@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from memberflow.operators import approx, cleaning, conversion, increments, profiles, referral_graph, referrals, reports
+from memberflow.operators import (
+    approx, bursts, cleaning, conversion, export_diff, increments, profiles, referral_graph, referrals, reports,
+)
 from memberflow.operators.merge import upsert
-from memberflow.plans import loads, member_report as report_plan, replay
+from memberflow.plans import loads, member_report as report_plan, replay, report_changes
 from memberflow.schema import MEMBER_COLUMNS
 from memberflow.session import new_run_dir, unique_suffix
 from memberflow.sources.avro import read_avro, write_avro
@@ -202,6 +204,11 @@ def shared_ip_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.shared_ip_addresses(forum_members(spark, data_dir))
 
 
+def signup_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of sign-ups from one address range in quick succession (automated registration)."""
+    return bursts.signup_bursts(forum_members(spark, data_dir))
+
+
 def duplicate_email_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts sharing one repaired address, compared trimmed and lower-cased."""
     return profiles.duplicate_email_accounts(forum_members(spark, data_dir))
@@ -397,6 +404,18 @@ def report_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_plan.report_drift(export, on_master)
 
 
+def report_changes_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the six tabular reports that moved while increments were applied, day by day."""
+    _, _, first = _initial(spark, data_dir, "report_changes_by_day")
+    return report_changes.report_changes_by_day(first.rows(spark), member_increments(spark, data_dir))
+
+
+def increment_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The increment that brings the loaded master up to date with the full member export."""
+    _, _, first = _initial(spark, data_dir, "increment_from_export")
+    return export_diff.increment_from_export(forum_members(spark, data_dir), first.rows(spark))
+
+
 # ---- the referral graph -----------------------------------------------------------------
 
 def referral_chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:

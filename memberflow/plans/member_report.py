@@ -71,6 +71,24 @@ _SCAN_REPORTS = {
 }
 
 
+def tabular_keys() -> dict[str, F.Column]:
+    """The key under which a member row counts in each single-table tabular report; NULL where it doesn't.
+
+    The row must have its ``corrected_email``.
+    """
+    accepted = F.col("corrected_email").isNotNull()
+    tld = email_domain(F.col("corrected_email"))
+    provider = email_provider(tld)
+    edu_gov = accepted & (tld.contains("gov") | tld.contains("edu")) & (provider != OTHERS)
+    return {
+        "edu_gov_counts": F.when(edu_gov, provider),
+        "large_email_domains": F.when(accepted, tld),
+        "posts_by_provider": F.when(accepted & provider.isin(BIG_PROVIDERS), provider),
+        "class_c_by_first_octet": class_c_label(F.col("ip_address")),
+        "ip_prefix_frequency": ip_prefix_label(F.col("ip_address")),
+    }
+
+
 def report_aggregates(members: DataFrame, zone: str = "UTC") -> DataFrame:
     """Counts and post sums for the eight single-table reports, from one scan.
 
@@ -81,20 +99,12 @@ def report_aggregates(members: DataFrame, zone: str = "UTC") -> DataFrame:
     domains and address prefixes.
     """
     m = with_corrected_email(members.select("email", "posts", "joined", "ip_address", "bday_day", "bday_month", "bday_year"))
-    accepted = F.col("corrected_email").isNotNull()
-    tld = email_domain(F.col("corrected_email"))
-    provider = email_provider(tld)
     valid = valid_birthday(F.col("bday_day"), F.col("bday_month"), F.col("bday_year"))
-    edu_gov = accepted & (tld.contains("gov") | tld.contains("edu")) & (provider != OTHERS)
     keyed = m.select(
         F.when(valid, F.col("bday_day")).alias("k_day"),
         F.when(valid, F.col("bday_month")).alias("k_month"),
         epoch_year(F.col("joined"), zone).alias("k_year"),
-        F.when(edu_gov, provider).alias("k_edu"),
-        F.when(accepted, tld).alias("k_tld"),
-        F.when(accepted & provider.isin(BIG_PROVIDERS), provider).alias("k_big"),
-        class_c_label(F.col("ip_address")).alias("k_classc"),
-        ip_prefix_label(F.col("ip_address")).alias("k_prefix"),
+        *[key.alias(_SCAN_REPORTS[name][0]) for name, key in tabular_keys().items()],
         "posts",
     )
     keys = [k for k, _, _ in _SCAN_REPORTS.values()]

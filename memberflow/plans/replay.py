@@ -184,7 +184,9 @@ def master_change_log(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def member_history(base_master: DataFrame, lines: DataFrame | None) -> DataFrame:
+def member_history(
+    base_master: DataFrame, lines: DataFrame | None, at: str = "exported_at", columns: list[str] = VALUE_COLUMNS
+) -> DataFrame:
     """Every version of each member with its validity: the loaded row, then one per export time that changed it.
 
     ``lines`` are typed lines in any order, so a file that arrives late takes
@@ -193,23 +195,28 @@ def member_history(base_master: DataFrame, lines: DataFrame | None) -> DataFrame
     not there has one chain, started by its first line.  Lines are first
     reduced to one row per (member, export time), so a hot member is bounded
     by the number of export times.
+
+    ``at`` names a coarser column of the lines, such as their day, to get one
+    version per day at most; ``columns`` are the columns to follow.
     """
     copies = Window.partitionBy("member_id").orderBy(*VALUE_COLUMNS)
+    moment = "timestamp" if lines is None else lines.schema[at].dataType
     loaded = base_master.select(
-        *MEMBER_COLUMNS, F.lit(None).cast("timestamp").alias("valid_from"), F.row_number().over(copies).alias("chain")
+        "member_id", *columns, F.lit(None).cast(moment).alias("valid_from"), F.row_number().over(copies).alias("chain")
     )
     events = loaded
     if lines is not None:
-        last = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct("source_file", "line_no", F.col(c).alias("v"))))["v"]
-        steps = lines.groupBy("member_id", F.col("exported_at").alias("valid_from")).agg(*[last(c).alias(c) for c in VALUE_COLUMNS])
+        order = ["exported_at", "source_file", "line_no"]
+        last = lambda c: F.max(F.when(F.col(c).isNotNull(), F.struct(*order, F.col(c).alias("v"))))["v"]
+        steps = lines.groupBy("member_id", F.col(at).alias("valid_from")).agg(*[last(c).alias(c) for c in columns])
         steps = steps.join(loaded.select("member_id", "chain"), "member_id", "left")
         events = loaded.unionByName(steps.withColumn("chain", F.coalesce("chain", F.lit(0))))
     in_order = Window.partitionBy("member_id", "chain").orderBy(F.col("valid_from").asc_nulls_first())
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     states = events.select(
-        "member_id", *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in VALUE_COLUMNS], "valid_from", "chain"
+        "member_id", *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in columns], "valid_from", "chain"
     )
-    values = F.struct(*VALUE_COLUMNS)
+    values = F.struct(*columns)
     versions = states.withColumn("same", values.eqNullSafe(F.lag(values).over(in_order))).where(~F.col("same"))
     versions = versions.withColumn("valid_to", F.lead("valid_from").over(in_order))
-    return versions.select(*MEMBER_COLUMNS, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
+    return versions.select("member_id", *columns, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))

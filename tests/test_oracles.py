@@ -7,7 +7,7 @@ import os
 import pytest
 
 from memberflow import jobs
-from memberflow.operators import cleaning, conversion, increments, merge, profiles, referrals, reports
+from memberflow.operators import bursts, cleaning, conversion, export_diff, increments, merge, profiles, referrals, reports
 from memberflow.plans import loads, member_report
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -65,6 +65,8 @@ CASES = {
     "avro_report_roundtrip": (jobs.avro_report_roundtrip, cleaning.CLEAN_EMAILS_SQL),
     "domain_typo_candidates": (jobs.domain_typo_candidates, profiles.DOMAIN_TYPO_CANDIDATES_SQL),
     "master_history": (jobs.master_history, increments.MASTER_HISTORY_SQL),
+    "signup_bursts": (jobs.signup_bursts, bursts.SIGNUP_BURSTS_SQL),
+    "increment_from_export": (jobs.increment_from_export, export_diff.INCREMENT_FROM_EXPORT_SQL),
 }
 
 
