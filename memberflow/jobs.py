@@ -4,7 +4,9 @@ Every job reads the whole input tables (``forum_members``,
 ``member_seed``, ``member_increments``) from ``data_dir`` and returns a
 DataFrame.  Jobs that write tables put them in a fresh folder under the
 session's shared checkpoint folder (see ``memberflow.session``) and
-return what they read back from the tables they wrote.
+return what they read back from the tables they wrote.  Jobs that publish
+report tables take the name of a ``database`` to keep them in, and replace
+the tables it has; without one, each run gets a new database.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from memberflow.plans import loads, member_report as report_plan, replay, report
 from memberflow.schema import MEMBER_COLUMNS
 from memberflow.session import new_run_dir, unique_suffix
 from memberflow.sources.avro import read_avro, write_avro
-from memberflow.sources.catalog import publish_reports, write_table_version
+from memberflow.sources.catalog import publish_reports, report_database, write_table_version
 from memberflow.sources.tables import forum_members, member_increments, member_seed
 
 
@@ -64,45 +66,52 @@ def peak_signup_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.peak_signup_year(forum_members(spark, data_dir))
 
 
-def _published(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
+def _report_place(spark: SparkSession, name: str, database: str | None) -> tuple[str, str]:
+    """The database for report tables and the folder for their files; a new database if none is given."""
+    if database:
+        return database, f"{report_database(spark, database)}/reports"
+    root = new_run_dir(spark, name)
+    return _database(spark, root), f"{root}/reports"
+
+
+def _published(spark: SparkSession, data_dir: str, report: str, database: str | None) -> DataFrame:
     """Compute one tabular report, replace its table, and read the table back."""
     members = forum_members(spark, data_dir)
     table, key, measure = report_plan.TABULAR_REPORTS[report]
     df = report_plan.tabular_reports(members, ordered=False)[report]
-    root = new_run_dir(spark, report)
-    db = _database(spark, root)
-    publish_reports({table: df}, f"{root}/reports", report_plan.AVRO, db)
+    db, folder = _report_place(spark, report, database)
+    publish_reports({table: df}, folder, report_plan.AVRO, db)
     return spark.table(f"{db}.{table}").orderBy(F.col(measure).desc(), F.col(key).asc_nulls_last())
 
 
-def edu_gov_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def edu_gov_counts(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Members per provider among education and government domains, published as eduGovCount_df."""
-    return _published(spark, data_dir, "edu_gov_counts")
+    return _published(spark, data_dir, "edu_gov_counts", database)
 
 
-def large_email_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def large_email_domains(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Domains with more than 10,000 cleaned addresses, published as moreThan10KTld."""
-    return _published(spark, data_dir, "large_email_domains")
+    return _published(spark, data_dir, "large_email_domains", database)
 
 
-def posts_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+def posts_by_provider(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Total posts of Gmail, Yahoo and Hotmail members, published as providerGrp_df."""
-    return _published(spark, data_dir, "posts_by_provider")
+    return _published(spark, data_dir, "posts_by_provider", database)
 
 
-def class_c_by_first_octet(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_c_by_first_octet(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Class C sign-up addresses per first octet, published as classCip_df."""
-    return _published(spark, data_dir, "class_c_by_first_octet")
+    return _published(spark, data_dir, "class_c_by_first_octet", database)
 
 
-def ip_prefix_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def ip_prefix_frequency(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Members per three-octet address prefix, published as ip_occurBy3octets."""
-    return _published(spark, data_dir, "ip_prefix_frequency")
+    return _published(spark, data_dir, "ip_prefix_frequency", database)
 
 
-def referral_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def referral_counts(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Members referred per referrer name, published as max_referral."""
-    return _published(spark, data_dir, "referral_counts")
+    return _published(spark, data_dir, "referral_counts", database)
 
 
 def referral_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +119,10 @@ def referral_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return referrals.referral_pairs(forum_members(spark, data_dir))
 
 
-def member_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_report(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """All nine reports, with the six tabular ones published as tables."""
-    root = new_run_dir(spark, "member_report")
-    db = _database(spark, root)
-    return report_plan.publish_member_reports(spark, forum_members(spark, data_dir), f"{root}/reports", database=db)
+    db, folder = _report_place(spark, "member_report", database)
+    return report_plan.publish_member_reports(spark, forum_members(spark, data_dir), folder, database=db)
 
 
 def member_report_by_zone(spark: SparkSession, data_dir: str, zone: str = "Pacific/Auckland") -> DataFrame:
@@ -271,7 +279,7 @@ def sampled_provider_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avro_report_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned-address rows as Avro files and read them back."""
-    path = new_run_dir(spark, "avro_roundtrip") + "/cleaned"
+    path = new_run_dir(spark, "avro_roundtrip")
     write_avro(cleaning.clean_emails(forum_members(spark, data_dir)), path)
     return read_avro(spark, path)
 
@@ -391,10 +399,11 @@ def master_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.member_history(base, replay.applied_lines(spark, f"{root}/replay"))
 
 
-def member_report_on_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_report_on_master(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """The nine reports over the updated master, six published as tables."""
-    root, db, _, final = _replayed(spark, data_dir, "member_report_on_master")
-    return report_plan.publish_member_reports(spark, final, f"{root}/reports", database=db)
+    _, _, _, final = _replayed(spark, data_dir, "member_report_on_master")
+    db, folder = _report_place(spark, "member_report_on_master", database)
+    return report_plan.publish_member_reports(spark, final, folder, database=db)
 
 
 def report_drift(spark: SparkSession, data_dir: str) -> DataFrame:

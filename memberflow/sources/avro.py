@@ -9,17 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from memberflow.sources.versions import current_folder, write_version
+
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
-def write_avro(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Avro files to a new folder ``path``; an existing folder is an error.
+def write_avro(df: DataFrame, path: str) -> str:
+    """Store ``df`` as Avro files in the folder ``path``, replacing what ``write_avro`` stored there before.
 
-    Nothing already stored is ever deleted: to replace a data set, write
-    it to a fresh folder and point readers (or a catalog table) there.
+    Returns the folder inside ``path`` that holds the files, for readers other
+    than ``read_avro``.  Earlier files stay until someone removes them.
     """
-    df.write.mode("errorifexists").format(AVRO).save(path)
+    return write_version(df, path, AVRO)
 
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format(AVRO).load(path)
+    """The rows last stored in ``path``, by ``write_avro`` or as plain Avro files."""
+    return spark.read.format(AVRO).load(current_folder(spark, path))

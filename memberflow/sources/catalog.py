@@ -18,10 +18,31 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
+def _declared_as(spark: SparkSession, table: str, fmt: str, schema: T.StructType) -> bool:
+    """Whether an existing table has this format and these columns."""
+    provider = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Provider'").first().data_type
+    columns = [(f.name, f.dataType) for f in spark.table(table).schema]
+    return provider.lower() == fmt.lower() and columns == [(f.name, f.dataType) for f in schema]
+
+
+def report_database(spark: SparkSession, database: str) -> str:
+    """Create the database if there is none; returns the folder in which its tables' files go."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    return spark.catalog.getDatabase(database).locationUri.rstrip("/")
+
+
 def point_table(
     spark: SparkSession, table: str, location: str, fmt: str, schema: T.StructType
 ) -> None:
-    """Create ``table`` over ``location``, or repoint it there if it exists."""
+    """Create ``table`` over ``location``, or repoint it there if it exists.
+
+    An existing table of another format or with other columns is declared anew;
+    its files stay.  A managed one is an error, as dropping it would delete them.
+    """
+    if spark.catalog.tableExists(table) and not _declared_as(spark, table, fmt, schema):
+        if spark.catalog.getTable(table).tableType == "MANAGED":
+            raise ValueError(f"{table} is a managed table with another format or other columns; rename or drop it first")
+        spark.sql(f"DROP TABLE {table}")
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
         spark.catalog.refreshTable(table)
