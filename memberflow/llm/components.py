@@ -8,8 +8,10 @@ lost executor repeats one step, and no task or driver holds a component.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     return found
 
 
+def _in_company(members: DataFrame) -> DataFrame:
+    """``members`` without nearly all of those that are alone in their bucket.
+
+    They are put in order of bucket and node over all tasks, so a large bucket
+    is spread over several; a row stays if a neighbour has the same bucket, or
+    if it is at the edge of a batch and may have one in the next.
+    """
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bucket = batch.column("bucket").to_numpy()
+            if len(bucket):
+                same = bucket[1:] == bucket[:-1]
+                yield batch.filter(pa.array(np.r_[True, same] | np.r_[same, True]))
+
+    placed = members.select("bucket", "node").repartitionByRange("bucket", "node").sortWithinPartitions("bucket")
+    return placed.mapInArrow(shared, "bucket long, node long")
+
+
 def link_to_first(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     """Links of nodes to the smallest one in their bucket, and the members that this leaves unsettled.
 
@@ -46,6 +67,7 @@ def link_to_first(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
     that hold several components besides the smallest node, which has been
     compared with all others; only these can have links that still matter.
     """
+    members = materialize(_in_company(members), "members")
     shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
     shared = materialize(shared.where("first < last").select("bucket", "first"), "buckets")
     members = materialize(members.join(shared, "bucket"), "members")

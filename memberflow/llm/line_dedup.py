@@ -166,13 +166,16 @@ def repeated_lines_removed(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     """
     bands, similarity = F.pandas_udf(_bands, "array<long>"), F.pandas_udf(_similarities, "double")
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line")).where(F.trim("line") != "")
-    lines = split.select(F.xxhash64("line").alias("node"), F.struct("doc_id", "number").alias("place"), "line")
-    firsts = lines.select("node", "place", bands("line").alias("bands")).groupBy("node").agg(F.min("place").alias("place"), F.any_value("bands").alias("bands"))
-    firsts = materialize(firsts, "lines")
+    # Two hashes of 64 bits tell lines apart; the stored row's number stands for the line from there on.
+    keys = ["hash", "check"]
+    lines = split.select(F.xxhash64("line").alias("hash"), F.xxhash64(F.lit("check"), "line").alias("check"), F.struct("doc_id", "number").alias("place"), "line")
+    firsts = lines.select(*keys, "place", bands("line").alias("bands")).groupBy(keys).agg(F.min("place").alias("place"), F.any_value("bands").alias("bands"))
+    firsts = materialize(firsts.withColumn("node", F.monotonically_increasing_id()), "lines")
 
     def texts_of(nodes: DataFrame) -> DataFrame:
-        wanted = materialize(nodes.distinct(), "wanted")
-        return materialize(lines.join(broadcast_if_small(wanted), "node").groupBy("node").agg(F.any_value("line").alias("line")), "texts")
+        nodes = materialize(nodes.distinct(), "nodes")
+        wanted = materialize(firsts.select("node", *keys).join(broadcast_if_small(nodes), "node"), "wanted")
+        return materialize(lines.join(broadcast_if_small(wanted), keys).groupBy("node").agg(F.any_value("line").alias("line")), "texts")
 
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = materialize(pairs, "pairs")

@@ -83,7 +83,9 @@ def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     prints = materialize(docs.select(F.col(id_column).alias("doc_id"), fingerprint(F.col(text_column), shingle_words).alias("print")), "prints")
     firsts = materialize(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "prints")
-    members = firsts.select(F.explode(_buckets(F.col("print"), distance)).alias("bucket"), F.col("print").alias("node"))
+    # Each row becomes many, so they are dealt out first.
+    dealt = firsts.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    members = dealt.select(F.explode(_buckets(F.col("print"), distance)).alias("bucket"), F.col("print").alias("node"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
     links, unsettled = link_to_first(members, lambda pairs: pairs.where(near))
     more = links_in_tiles(unsettled, unsettled, "node", lambda values: near_pairs(values, distance))
