@@ -21,7 +21,7 @@ from memberflow.operators.conversion import (
 )
 from memberflow.operators.merge import upsert
 from memberflow.schema import MEMBER_COLUMNS
-from memberflow.sources.catalog import write_table_version
+from memberflow.sources.catalog import Buckets, buckets_of, write_bucketed_version, write_table_version
 
 
 @dataclass
@@ -44,15 +44,22 @@ def initial_load(
     quarantine_table: str,
     quarantine_location: str,
     fmt: str = "parquet",
+    buckets: int | None = None,
 ) -> LoadResult:
     """Create or replace the typed master from a text snapshot.
 
+    With ``buckets``, the master is stored in that many buckets by member_id
+    (as Parquet), and later merges leave its rows where they are.
+
     Accepted rows identical after conversion are stored once; rows sharing
     a member_id but differing elsewhere are all kept.  Loading the same
     snapshot twice gives the same table.
     """
     good, bad = split_converted(seed.select(*MEMBER_COLUMNS))
-    path = write_table_version(good.distinct(), table, location, fmt)
+    if buckets:
+        path = write_bucketed_version(good.distinct(), table, location, Buckets("member_id", buckets))
+    else:
+        path = write_table_version(good.distinct(), table, location, fmt)
     qpath = write_table_version(bad, quarantine_table, quarantine_location, fmt)
     count = spark.table(table).count()
     return LoadResult(table, path if fmt == "parquet" else "", count, qpath)
@@ -71,12 +78,16 @@ def incremental_load(
 
     The increment is typed like the snapshot (bad lines to quarantine),
     file columns are dropped, and repeated lines are not collapsed: a key
-    with m master rows and i increment rows gives m*i rows.
+    with m master rows and i increment rows gives m*i rows.  A bucketed master
+    stays bucketed, and only the increment is shuffled.
     """
     good, bad = split_converted(increment.select(*MEMBER_COLUMNS))
     master = spark.table(table)
     merged = upsert(master, good, "member_id")
-    path = write_table_version(merged, table, location, fmt)
+    if buckets := buckets_of(spark, table):
+        path = write_bucketed_version(merged, table, location, buckets, placed=True)
+    else:
+        path = write_table_version(merged, table, location, fmt)
     qpath = write_table_version(bad, quarantine_table, quarantine_location, fmt)
     count = spark.table(table).count()
     return LoadResult(table, path if fmt == "parquet" else "", count, qpath)

@@ -9,6 +9,7 @@ readable, and a job may replace a table that it is reading from.
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -18,11 +19,35 @@ def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def _declared_as(spark: SparkSession, table: str, fmt: str, schema: T.StructType) -> bool:
-    """Whether an existing table has this format and these columns."""
-    provider = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Provider'").first().data_type
+@dataclass(frozen=True)
+class Buckets:
+    """Rows stored in ``count`` buckets by a hash of ``key``, so that joins and groupings on it don't shuffle them.
+
+    Spark leaves the table in place if it has at least as many buckets as
+    ``spark.sql.shuffle.partitions``.
+    """
+
+    key: str
+    count: int
+
+
+def _described(spark: SparkSession, table: str) -> dict[str, str]:
+    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+
+
+def buckets_of(spark: SparkSession, table: str) -> Buckets | None:
+    """How an existing table is bucketed."""
+    found = _described(spark, table)
+    if "Num Buckets" not in found:
+        return None
+    return Buckets(found["Bucket Columns"].strip("[]`"), int(found["Num Buckets"]))
+
+
+def _declared_as(spark: SparkSession, table: str, fmt: str, schema: T.StructType, buckets: Buckets | None) -> bool:
+    """Whether an existing table has this format, these columns and these buckets."""
     columns = [(f.name, f.dataType) for f in spark.table(table).schema]
-    return provider.lower() == fmt.lower() and columns == [(f.name, f.dataType) for f in schema]
+    same = _described(spark, table)["Provider"].lower() == fmt.lower() and columns == [(f.name, f.dataType) for f in schema]
+    return same and buckets_of(spark, table) == buckets
 
 
 def report_database(spark: SparkSession, database: str) -> str:
@@ -32,14 +57,14 @@ def report_database(spark: SparkSession, database: str) -> str:
 
 
 def point_table(
-    spark: SparkSession, table: str, location: str, fmt: str, schema: T.StructType
+    spark: SparkSession, table: str, location: str, fmt: str, schema: T.StructType, buckets: Buckets | None = None
 ) -> None:
     """Create ``table`` over ``location``, or repoint it there if it exists.
 
-    An existing table of another format or with other columns is declared anew;
+    An existing table of another format or with other columns or buckets is declared anew;
     its files stay.  A managed one is an error, as dropping it would delete them.
     """
-    if spark.catalog.tableExists(table) and not _declared_as(spark, table, fmt, schema):
+    if spark.catalog.tableExists(table) and not _declared_as(spark, table, fmt, schema, buckets):
         if spark.catalog.getTable(table).tableType == "MANAGED":
             raise ValueError(f"{table} is a managed table with another format or other columns; rename or drop it first")
         spark.sql(f"DROP TABLE {table}")
@@ -47,7 +72,8 @@ def point_table(
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
         spark.catalog.refreshTable(table)
     else:
-        spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}) USING {fmt} LOCATION '{location}'")
+        clustered = f"CLUSTERED BY (`{buckets.key}`) INTO {buckets.count} BUCKETS" if buckets else ""
+        spark.sql(f"CREATE TABLE {table} ({_ddl(schema)}) USING {fmt} {clustered} LOCATION '{location}'")
 
 
 def create_external_table(
@@ -70,6 +96,22 @@ def write_table_version(
     return path
 
 
+def write_bucketed_version(df: DataFrame, table: str, root: str, buckets: Buckets, placed: bool = False) -> str:
+    """As ``write_table_version``, with the rows in buckets.
+
+    ``placed`` says that each task already holds the rows of one bucket, as
+    after a join with a table of the same buckets; then nothing is shuffled.
+    """
+    spark, path = df.sparkSession, f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    rows = df if placed else df.repartition(buckets.count, buckets.key)
+    # Spark writes buckets only through a table; dropping this one leaves its files where they are.
+    writer = f"{table}_{uuid.uuid4().hex[:12]}"
+    rows.write.format("parquet").bucketBy(buckets.count, buckets.key).option("path", path).saveAsTable(writer)
+    spark.sql(f"DROP TABLE {writer}")
+    point_table(spark, table, path, "parquet", df.schema, buckets)
+    return path
+
+
 def publish_reports(
     reports: dict[str, DataFrame], root: str, fmt: str, database: str | None = None
 ) -> dict[str, str]:
