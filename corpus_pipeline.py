@@ -1,7 +1,8 @@
 """From raw documents to token ids: the stages that prepare a training corpus.
 
-Each stage takes what the one before has kept.  ``run`` stores the documents
-after every stage, so a failed run repeats no finished one.
+Each stage takes what the one before has kept, and its result is stored.  A run
+that is given a folder for these results goes on after the last finished stage
+when it is started again with the same folder.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from memberflow.llm import bpe, decontamination, line_dedup, quality, simhash
-from memberflow.session import materialize
+from memberflow.session import new_run_dir
 from memberflow.sources.tables import read_table
+from memberflow.sources.versions import current_folder, write_version
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,9 +51,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """The encoded corpus of the ``documents`` in ``folder``."""
+def run(spark: SparkSession, folder: str, results: str | None = None) -> DataFrame:
+    """The encoded corpus of the ``documents`` in ``folder``.
+
+    ``results`` is a folder that the driver and all executors share; without it,
+    the run gets a new one and starts from the beginning.
+    """
+    results = results or new_run_dir(spark, "corpus")
     docs = read_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+    for number, (name, stage) in enumerate(STAGES, 1):
+        stored = f"{results}/{number}-{name.replace(' ', '-')}"
+        if current_folder(spark, stored) == stored:
+            write_version(stage(spark, docs, folder), stored, "parquet")
+        docs = spark.read.parquet(current_folder(spark, stored))
     return docs
