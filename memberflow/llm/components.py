@@ -38,9 +38,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     return found
 
 
-def _in_company(members: DataFrame) -> DataFrame:
-    """``members`` without nearly all of those that are alone in their bucket.
+def in_company(members: DataFrame) -> DataFrame:
+    """``members`` (bucket, node) without nearly all of those that are alone in their bucket.
 
+    Worth its sort where a node has very many buckets and shares few of them.
     They are put in order of bucket and node over all tasks, so a large bucket
     is spread over several; a row stays if a neighbour has the same bucket, or
     if it is at the edge of a batch and may have one in the next.
@@ -67,7 +68,6 @@ def link_to_first(members: DataFrame, verify: Callable[[DataFrame], DataFrame])
     that hold several components besides the smallest node, which has been
     compared with all others; only these can have links that still matter.
     """
-    members = materialize(_in_company(members), "members")
     shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.max("node").alias("last"))
     shared = materialize(shared.where("first < last").select("bucket", "first"), "buckets")
     members = materialize(members.join(shared, "bucket"), "members")

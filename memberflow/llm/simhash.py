@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from memberflow.llm.components import connected_components, link_to_first
+from memberflow.llm.components import connected_components, in_company, link_to_first
 from memberflow.llm.storage import broadcast_if_small
 from memberflow.llm.tiles import links_in_tiles
 from memberflow.session import materialize
@@ -87,7 +87,7 @@ def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
     dealt = firsts.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     members = dealt.select(F.explode(_buckets(F.col("print"), distance)).alias("bucket"), F.col("print").alias("node"))
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    links, unsettled = link_to_first(members, lambda pairs: pairs.where(near))
+    links, unsettled = link_to_first(materialize(in_company(members), "members"), lambda pairs: pairs.where(near))
     more = links_in_tiles(unsettled, unsettled, "node", lambda values: near_pairs(values, distance))
     groups = connected_components(links.union(more))
     labelled = firsts.join(groups.withColumnRenamed("node", "print"), "print", "left").select("print", "first", F.coalesce("component", "print").alias("component"))
