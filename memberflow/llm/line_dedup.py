@@ -4,8 +4,10 @@ Lines are compared by their shingles of 5 characters, so that lines from about
 50 characters on stay similar when one character changes; longer shingles would
 lose ordinary near copies.  A line's signature keeps the smallest hash of its
 shingles in each of a number of bins; an empty bin borrows from another in a
-fixed order.  Lines that agree on a band of the signature are candidates, their
-shingle sets are compared exactly, and of each connected component one line stays.
+fixed order.  Lines that agree on a band of the signature are candidates.  In a
+large corpus most of these agree by chance, so a sketch of one bit for each bin
+first rules out lines that are far apart.  The shingle sets of the others are
+compared exactly, and of each connected component one line stays.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ from memberflow.session import materialize
 SHINGLE = 5
 #: Two lines of similarity 0.8 share one of the bands with a chance of 0.996.
 BANDS, ROWS = 14, 5
+#: Bits in which the sketches of candidates may differ, of 64.  Lines of similarity 0.8 differ in 6 on average,
+#: unrelated ones in 32.
+APART = 24
 #: Shingles in a part of a tile's matrix.
 COLUMNS = 4096
 #: Odd multipliers that spread the hashes.
@@ -61,8 +66,8 @@ def _starts(values: np.ndarray) -> np.ndarray:
     return first
 
 
-def band_keys(lines: list[str]) -> np.ndarray:
-    """One row for each line with the keys of its bands."""
+def signatures(lines: list[str]) -> np.ndarray:
+    """One row for each line with the keys of its bands and, last, its sketch."""
     bins = BANDS * ROWS
     hashes, counts = _characters(lines)
     for n in JOINS:
@@ -89,11 +94,12 @@ def band_keys(lines: list[str]) -> np.ndarray:
     for n in range(ROWS):
         keys = (keys ^ filled[:, n::ROWS]) * STEP
         keys ^= keys >> np.uint64(31)
-    return keys.view(np.int64)
+    bits = filled[:, :64] * STEP >> np.uint64(63) << np.arange(64, dtype=np.uint64)
+    return np.column_stack([keys, np.bitwise_or.reduce(bits, axis=1)]).view(np.int64)
 
 
-def _bands(lines: pd.Series) -> pd.Series:
-    parts = (band_keys(lines.iloc[n : n + AT_ONCE].tolist()) for n in range(0, len(lines), AT_ONCE))
+def _signatures(lines: pd.Series) -> pd.Series:
+    parts = (signatures(lines.iloc[n : n + AT_ONCE].tolist()) for n in range(0, len(lines), AT_ONCE))
     return pd.Series([keys for part in parts for keys in part], dtype=object)
 
 
@@ -164,13 +170,17 @@ def repeated_lines_removed(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     but spaces stay too, and null stays null.  Rows that share a ``doc_id`` are
     taken for copies of one row.  A column ``n_chars`` is set to the new text's length.
     """
-    bands, similarity = F.pandas_udf(_bands, "array<long>"), F.pandas_udf(_similarities, "double")
+    signature, similarity = F.pandas_udf(_signatures, "array<long>"), F.pandas_udf(_similarities, "double")
     split = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line")).where(F.trim("line") != "")
     # Two hashes of 64 bits tell lines apart; the stored row's number stands for the line from there on.
     keys = ["hash", "check"]
     lines = split.select(F.xxhash64("line").alias("hash"), F.xxhash64(F.lit("check"), "line").alias("check"), F.struct("doc_id", "number").alias("place"), "line")
-    firsts = lines.select(*keys, "place", bands("line").alias("bands")).groupBy(keys).agg(F.min("place").alias("place"), F.any_value("bands").alias("bands"))
-    firsts = materialize(firsts.withColumn("node", F.monotonically_increasing_id()), "lines")
+    signed = lines.select(*keys, "place", signature("line").alias("signature"))
+    firsts = signed.groupBy(keys).agg(F.min("place").alias("place"), F.any_value("signature").alias("signature")).select(
+        F.monotonically_increasing_id().alias("node"), *keys, "place",
+        F.slice("signature", 1, BANDS).alias("bands"), F.element_at("signature", -1).alias("sketch"),
+    )
+    firsts = materialize(firsts, "lines")
 
     def texts_of(nodes: DataFrame) -> DataFrame:
         nodes = materialize(nodes.distinct(), "nodes")
@@ -178,7 +188,10 @@ def repeated_lines_removed(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         return materialize(lines.join(broadcast_if_small(wanted), keys).groupBy("node").agg(F.any_value("line").alias("line")), "texts")
 
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs, "pairs")
+        for side in ("a", "b"):
+            pairs = pairs.join(firsts.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
+        near = F.bit_count(F.col("sketch_a").bitwiseXOR(F.col("sketch_b"))) <= APART
+        pairs = materialize(pairs.where(near).select("a", "b"), "pairs")
         texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")))
         for side in ("a", "b"):
             pairs = pairs.join(texts.select(F.col("node").alias(side), F.col("line").alias(f"line_{side}")), side)

@@ -147,12 +147,21 @@ def test_bands_find_similar_lines_of_every_length():
         place = chance.randrange(len(line))
         other = line[:place] + "#" * chance.randint(1, 6) + line[place:]
         if line_dedup.similarity_of(line, other) >= 0.8:
-            first, second = line_dedup.band_keys([line, "between", other])[[0, 2]]
+            first, second = line_dedup.signatures([line, "between", other])[[0, 2]]
             tried += 1
-            found += bool((first == second).any())
+            found += bool((first == second)[:-1].any())
+            assert np.bitwise_count(np.uint64(first[-1].view(np.uint64) ^ second[-1].view(np.uint64))) <= line_dedup.APART
     assert tried > 500 and found / tried > 0.99
 
 
+def test_sketches_tell_unrelated_lines_apart():
+    chance = random.Random(2)
+    lines = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz ", k=chance.randint(40, 600))) for _ in range(400)]
+    sketches = line_dedup.signatures(lines)[:, -1].view(np.uint64)
+    apart = np.bitwise_count(sketches[::2] ^ sketches[1::2])
+    assert (apart > line_dedup.APART).mean() > 0.85
+
+
 @pytest.mark.parametrize("block", [1024, 8])
 def test_line_components_equal_brute_force(spark, monkeypatch, block):
     """Copies of copies: many lines are similar to some of their group only."""
