@@ -37,7 +37,6 @@ from memberflow.operators.increments import (
     net_values,
     versioned_changes,
 )
-from memberflow.schema import MEMBER_COLUMNS
 from memberflow.session import shared_root
 from memberflow.sources.catalog import point_table
 
