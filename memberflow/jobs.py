@@ -11,19 +11,23 @@ the tables it has; without one, each run gets a new database.
 
 from __future__ import annotations
 
+import datetime as dt
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from memberflow.operators import (
-    approx, bursts, cleaning, conversion, export_diff, increments, profiles, referral_graph, referrals, reports,
+    accounts, approx, bursts, cleaning, cohorts, conversion, export_diff, increments, profiles, referral_graph,
+    referrals, reports, sharing, table_profile as profiling,
 )
 from memberflow.operators.merge import upsert
-from memberflow.plans import loads, member_report as report_plan, replay, report_changes
+from memberflow.plans import corrections, loads, member_report as report_plan, replay, report_changes
 from memberflow.schema import MEMBER_COLUMNS
-from memberflow.session import new_run_dir, unique_suffix
+from memberflow.session import materialize, new_run_dir, unique_suffix
 from memberflow.sources.avro import read_avro, write_avro
 from memberflow.sources.catalog import publish_reports, report_database, write_table_version
-from memberflow.sources.tables import forum_members, member_increments, member_seed
+from memberflow.sources.tables import forum_members, member_increments, member_seed, read_table
 
 
 def _database(spark: SparkSession, root: str) -> str:
@@ -425,6 +429,53 @@ def increment_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_diff.increment_from_export(forum_members(spark, data_dir), first.rows(spark))
 
 
+def withdraw_increments(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
+    """The replayed master without the lines exported on one day; by default the day with the most lines."""
+    root, db, base, _ = _replayed(spark, data_dir, "withdraw_increments")
+    corrections.withdraw_increments(spark, base, f"{root}/replay", f"{db}.member_details", day)
+    return spark.table(f"{db}.member_details")
+
+
+def remove_deleted_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replayed master without members that the export lacks, after the whole feed was delivered again."""
+    root, db, base, _ = _replayed(spark, data_dir, "remove_deleted_members")
+    state, table = f"{root}/replay", f"{db}.member_details"
+    corrections.remove_deleted_members(
+        spark, forum_members(spark, data_dir), base, state, table, f"{table}_quarantine", f"{root}/quarantine"
+    )
+    replay.replay_increments(spark, member_increments(spark, data_dir), base, state, table)
+    return spark.table(table)
+
+
+def signup_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each sign-up month, how many of its members the change feed reports in each later month."""
+    _, _, first = _initial(spark, data_dir, "signup_cohort_activity")
+    lines = materialize(increments.good_lines(member_increments(spark, data_dir))[0], "good_lines")
+    changes = increments.net_values(increments.versioned_changes(lines))
+    return cohorts.signup_cohort_activity(increments.apply_net_changes(first.rows(spark), changes), lines)
+
+
+# ---- the member base as a whole ----------------------------------------------------------
+
+def merge_duplicate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members with accounts that share an address folded into one, and referrals pointing at it."""
+    return accounts.merge_duplicate_accounts(forum_members(spark, data_dir))
+
+
+def shareable_members(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """The member export with pseudonyms; without a ``secret`` to repeat them by, a new one is drawn."""
+    return sharing.shareable_members(forum_members(spark, data_dir), secret or secrets.token_hex(32))
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every column of the three member tables holds."""
+    tables = ["forum_members", "member_seed", "member_increments"]
+    first, *others = [profiling.table_profile(read_table(spark, data_dir, name), name) for name in tables]
+    for other in others:
+        first = first.unionByName(other)
+    return first
+
+
 # ---- the referral graph -----------------------------------------------------------------
 
 def referral_chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -109,13 +109,18 @@ def _small_letters(text: Column) -> Column:
     return F.lower(F.translate(text, "Σ", "σ"))
 
 
+def compared_address(email: Column) -> Column:
+    """The repaired address, trimmed and in lower case; NULL if the address is rejected."""
+    return _small_letters(F.trim(repair_email(email)))
+
+
 def duplicate_email_accounts(members: DataFrame) -> DataFrame:
     """Members whose repaired address (trimmed, lower-cased) is shared with another member.
 
     Addresses are counted first (combined on the map side); only shared
     ones are joined back to the members.
     """
-    addr = members.select("member_id", _small_letters(F.trim(repair_email(F.col("email")))).alias("address")).where(
+    addr = members.select("member_id", compared_address(F.col("email")).alias("address")).where(
         F.col("address").isNotNull()
     )
     shared = (

@@ -12,6 +12,8 @@ State lives in one folder next to the master:
   (see ``memberflow.operators.increments``) after each step.
 * ``master/step-*`` - the master after each step; the catalog table is
   pointed at the newest one.
+* ``removed/*`` - ids of members removed for good (see
+  ``memberflow.plans.corrections``), without other data.
 
 Each step reads the previous step's written state rather than its
 lineage, so a lost executor only recomputes the current step.  Because
@@ -22,6 +24,7 @@ second run - gives the same master as one run in export order.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import dataclass
 
@@ -29,6 +32,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from memberflow.functions.numbers import strict_integer
+from memberflow.functions.time import utc_date
 from memberflow.operators.increments import (
     VALUE_COLUMNS,
     apply_net_changes,
@@ -37,8 +42,44 @@ from memberflow.operators.increments import (
     net_values,
     versioned_changes,
 )
+from memberflow.schema import MEMBER_TYPES
 from memberflow.session import shared_root
 from memberflow.sources.catalog import point_table
+from memberflow.streaming.feed import INCREMENT_SCHEMA
+
+# A step has one record for each file it applied; a rewrite of the history has one without a file.
+APPLIED_SCHEMA = (
+    "source_file string, exported_at timestamp, step int, lines_path string, quarantine_path string, "
+    "net_path string, master_path string, withdrawn array<date>, removed_path string, history_from int"
+)
+
+
+@dataclass(frozen=True)
+class Exclusions:
+    """What no later step may bring back: lines exported on withdrawn days, and removed members."""
+
+    days: tuple[dt.date, ...] = ()
+    removed_path: str | None = None
+
+    def drop_from(self, rows: DataFrame) -> DataFrame:
+        """Master rows, typed lines or rejected lines without what is excluded."""
+        if self.days and "exported_at" in rows.columns:
+            rows = rows.where(~utc_date(F.col("exported_at")).isin(*self.days))
+        if self.removed_path:
+            removed = rows.sparkSession.read.parquet(self.removed_path).select(F.col("member_id").alias("_removed"))
+            rows = rows.join(removed, member_id_of(rows) == F.col("_removed"), "left_anti")
+        return rows
+
+    def record(self) -> list[F.Column]:
+        days = F.array(*[F.lit(day) for day in self.days]).cast("array<date>")
+        return [days.alias("withdrawn"), F.lit(self.removed_path).cast("string").alias("removed_path")]
+
+
+def member_id_of(rows: DataFrame) -> F.Column:
+    """The numeric member_id of typed rows, or of rows stored as text; NULL if the text is no number."""
+    if rows.schema["member_id"].dataType.typeName() == "string":
+        return strict_integer(F.col("member_id"), MEMBER_TYPES["member_id"])
+    return F.col("member_id")
 
 
 @dataclass
@@ -51,7 +92,7 @@ class ReplayState:
 
     def read_applied(self, spark: SparkSession) -> DataFrame | None:
         try:
-            return spark.read.parquet(self.applied)
+            return spark.read.schema(APPLIED_SCHEMA).parquet(self.applied)
         except AnalysisException:
             return None
 
@@ -59,8 +100,13 @@ class ReplayState:
 def _latest_step(applied: DataFrame | None):
     if applied is None:
         return None
-    row = applied.orderBy(F.col("step").desc()).select("step", "net_path", "master_path").first()
-    return row
+    return applied.orderBy(F.col("step").desc()).drop("source_file", "exported_at").first()
+
+
+def exclusions(spark: SparkSession, state_root: str) -> Exclusions:
+    """What the replay leaves out by now."""
+    latest = _latest_step(ReplayState(state_root).read_applied(spark))
+    return Exclusions(tuple(latest["withdrawn"] or ()), latest["removed_path"]) if latest else Exclusions()
 
 
 def replay_increments(
@@ -79,7 +125,7 @@ def replay_increments(
     stay together); ``max_steps`` stops early, as a scheduler or a failure
     would.  Returns the master after the last applied step.
     ``applied_lines`` and ``quarantined_lines`` read what the steps applied
-    and rejected.
+    and rejected.  Withdrawn days and removed members stay out.
     """
     state = ReplayState(state_root)
     applied = state.read_applied(spark)
@@ -102,6 +148,9 @@ def replay_increments(
     step = 0 if latest is None else latest["step"] + 1
     net_path = None if latest is None else latest["net_path"]
     master_path = None if latest is None else latest["master_path"]
+    history_from = 0 if latest is None else latest["history_from"] or 0
+    excluded = exclusions(spark, state_root)
+    base_master = excluded.drop_from(base_master)
     if master_path is not None:
         point_table(spark, table, master_path, "parquet", spark.read.parquet(master_path).schema)
 
@@ -111,8 +160,8 @@ def replay_increments(
         good, bad = good_lines(lines)
         tag = f"step-{step:06d}-{uuid.uuid4().hex[:8]}"
         new_lines, new_bad = f"{state_root}/lines/{tag}", f"{state_root}/quarantine/{tag}"
-        good.write.parquet(new_lines)
-        bad.write.parquet(new_bad)
+        excluded.drop_from(good).write.parquet(new_lines)
+        excluded.drop_from(bad).write.parquet(new_bad)
         changes = versioned_changes(spark.read.parquet(new_lines))
         if net_path is not None:
             changes = merge_versioned(spark.read.parquet(net_path), changes)
@@ -125,6 +174,7 @@ def replay_increments(
             "source_file", "exported_at", F.lit(step).alias("step"),
             F.lit(new_lines).alias("lines_path"), F.lit(new_bad).alias("quarantine_path"),
             F.lit(new_net).alias("net_path"), F.lit(new_master).alias("master_path"),
+            *excluded.record(), F.lit(history_from).alias("history_from"),
         ).write.mode("append").parquet(state.applied)
         point_table(spark, table, new_master, "parquet", spark.read.parquet(new_master).schema)
         net_path, master_path, step = new_net, new_master, step + 1
@@ -134,11 +184,43 @@ def replay_increments(
     return spark.read.parquet(master_path)
 
 
+def rewrite_history(
+    spark: SparkSession, base_master: DataFrame, state_root: str, table: str, excluded: Exclusions
+) -> DataFrame:
+    """Replace all that the replay has stored by what ``excluded`` leaves of it, and return the new master.
+
+    This is one more step: it counts once its record exists, and nothing reads
+    the folders of earlier steps after that.
+    """
+    latest = _latest_step(ReplayState(state_root).read_applied(spark))
+    step = latest["step"] + 1 if latest else 0
+    good, bad = applied_lines(spark, state_root), quarantined_lines(spark, state_root)
+    if good is None:
+        good, bad = good_lines(spark.createDataFrame([], INCREMENT_SCHEMA))
+    tag = f"step-{step:06d}-{uuid.uuid4().hex[:8]}"
+    paths = {kind: f"{state_root}/{kind}/{tag}" for kind in ("lines", "quarantine", "net", "master")}
+    excluded.drop_from(good).write.parquet(paths["lines"])
+    excluded.drop_from(bad).write.parquet(paths["quarantine"])
+    versioned_changes(spark.read.parquet(paths["lines"])).write.parquet(paths["net"])
+    net = net_values(spark.read.parquet(paths["net"]))
+    apply_net_changes(excluded.drop_from(base_master), net).write.parquet(paths["master"])
+    spark.range(1).select(
+        F.lit(None).cast("string").alias("source_file"), F.lit(None).cast("timestamp").alias("exported_at"),
+        F.lit(step).alias("step"), *[F.lit(path).alias(f"{kind}_path") for kind, path in paths.items()],
+        *excluded.record(), F.lit(step).alias("history_from"),
+    ).write.mode("append").parquet(f"{state_root}/applied")
+    master = spark.read.parquet(paths["master"])
+    point_table(spark, table, paths["master"], "parquet", master.schema)
+    return master
+
+
 def _written_by_steps(spark: SparkSession, state_root: str, column: str) -> DataFrame | None:
     """The rows in the folders that the applied steps name in ``column``; None before the first step."""
     applied = ReplayState(state_root).read_applied(spark)
-    paths = [] if applied is None else [row[0] for row in applied.select(column).distinct().collect()]
-    return spark.read.parquet(*paths) if paths else None
+    if applied is None:
+        return None
+    current = applied.where(F.col("step") >= (_latest_step(applied)["history_from"] or 0))
+    return spark.read.parquet(*[row[0] for row in current.select(column).distinct().collect()])
 
 
 def applied_lines(spark: SparkSession, state_root: str) -> DataFrame | None:

@@ -7,8 +7,11 @@ import os
 import pytest
 
 from memberflow import jobs
-from memberflow.operators import bursts, cleaning, conversion, export_diff, increments, merge, profiles, referrals, reports
-from memberflow.plans import loads, member_report
+from memberflow.operators import (
+    accounts, bursts, cleaning, cohorts, conversion, export_diff, increments, merge, profiles, referrals, reports,
+    table_profile,
+)
+from memberflow.plans import corrections, loads, member_report
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = {
@@ -67,6 +70,11 @@ CASES = {
     "master_history": (jobs.master_history, increments.MASTER_HISTORY_SQL),
     "signup_bursts": (jobs.signup_bursts, bursts.SIGNUP_BURSTS_SQL),
     "increment_from_export": (jobs.increment_from_export, export_diff.INCREMENT_FROM_EXPORT_SQL),
+    "withdraw_increments": (jobs.withdraw_increments, corrections.WITHDRAW_INCREMENTS_SQL),
+    "remove_deleted_members": (jobs.remove_deleted_members, corrections.REMOVE_DELETED_MEMBERS_SQL),
+    "signup_cohort_activity": (jobs.signup_cohort_activity, cohorts.SIGNUP_COHORT_ACTIVITY_SQL),
+    "merge_duplicate_accounts": (jobs.merge_duplicate_accounts, accounts.MERGE_DUPLICATE_ACCOUNTS_SQL),
+    "table_profile": (jobs.table_profile, table_profile.TABLE_PROFILE_SQL),
 }
 
 
