@@ -34,7 +34,9 @@ def with_id_pseudonyms(rows: DataFrame, key: str, columns: list[str]) -> DataFra
     joined = {c: F.shiftleft(F.col(high[c]), 32).bitwiseOR(F.col(low[c])) for c in ids}
     # The one number that would become 0 takes the place that 0 leaves free.
     new = {c: F.when(joined[c] == 0, joined["zero"]).otherwise(joined[c]) for c in columns}
-    return rows.withColumns({c: F.when(F.col(c) > 0, new[c]).otherwise(F.col(c)) for c in columns}).select(*names)
+    rows = rows.withColumns({c: F.when(F.col(c) > 0, new[c]).otherwise(F.col(c)) for c in columns})
+    # Passed on by a generator, so that a filter on an id is not moved before the turns, with a copy of them all.
+    return rows.select(F.inline(F.array(F.struct(*names))))
 
 
 def text_pseudonym(key: str, text: Column) -> Column:
