@@ -1,11 +1,12 @@
 """Near-duplicate vectors through binary codes of randomly rotated vectors.
 
-A vector's code is the signs of its coordinates after a random rotation, stored
-with the vector's inner product with its own code.  Dividing by that factor
-makes the inner product of a code and another vector an unbiased estimate of
-the two vectors' cosine, with a known spread.  Only pairs whose estimate comes
-within that spread of the threshold are computed exactly.  Signs under further
-rotations put vectors into buckets, so that only near ones are estimated at all.
+A vector's code is the signs of its coordinates after a random rotation, one bit
+each.  It is stored with the vector's inner product with its own code: dividing
+by that factor makes the inner product of a code and another vector an unbiased
+estimate of the two vectors' cosine, with a known spread.  The other vector is
+stored too, as one byte for each coordinate, whose rounding widens the spread.
+Signs under further rotations put codes into buckets.  Only vectors with an
+estimate near enough to the threshold are fetched, and such pairs computed exactly.
 """
 
 from __future__ import annotations
@@ -29,6 +30,10 @@ RECALL = 0.9999
 SPREAD = 6
 #: Pairs computed exactly at a time.
 PAIRS = 1 << 17
+#: What the buckets hold of a vector besides its place.
+CODE = ["code", "factor", "levels", "step"]
+#: Where a row takes part in a comparison.
+PLACE = ["node", "size", "table", "key", "low", "high", "block"]
 
 
 def rotation(dimensions: int, seed: int) -> np.ndarray:
@@ -36,6 +41,12 @@ def rotation(dimensions: int, seed: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng([seed, dimensions]).standard_normal((dimensions, dimensions)))[0]
 
 
+def unit_vectors(vectors: pd.Series) -> np.ndarray:
+    """Vectors of one length as rows of length 1, in double precision."""
+    rows = np.stack(vectors).astype(np.float64)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 def bucket_keys(vectors: np.ndarray, bits: int, tables: int) -> np.ndarray:
     """For each vector a key in each table, made of ``bits`` signs of rotated coordinates."""
     dimensions = vectors.shape[1]
@@ -44,18 +55,47 @@ def bucket_keys(vectors: np.ndarray, bits: int, tables: int) -> np.ndarray:
     return signs.reshape(len(vectors), tables, bits) @ (1 << np.arange(bits))
 
 
-def linked_pairs(unit: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs ``i < j`` of unit vectors whose cosine reaches the threshold."""
-    dimensions = unit.shape[1]
-    rotated = unit @ rotation(dimensions, 0)
-    code = np.where(rotated > 0, 1.0, -1.0) / math.sqrt(dimensions)
-    factor = np.sum(code * rotated, axis=1)
-    spread = SPREAD * np.sqrt(np.maximum(1 - factor**2, 0)) / factor * math.sqrt((1 - threshold**2) / max(dimensions - 1, 1))
-    close = (code @ rotated.T) / factor[:, None] >= (threshold - spread)[:, None]
-    first, second = np.nonzero(np.triu(close | close.T, 1))
-    exact = [np.einsum("nd,nd->n", unit[first[n : n + PAIRS]], unit[second[n : n + PAIRS]]) >= threshold for n in range(0, len(first), PAIRS)]
-    keep = np.concatenate(exact) if exact else np.zeros(0, bool)
-    return first[keep], second[keep]
+def encode(unit: np.ndarray) -> dict[str, list]:
+    """Codes of unit vectors with their correction factors, and the rotated vectors in whole steps."""
+    rotated = unit @ rotation(unit.shape[1], 0)
+    step = np.abs(rotated).max(axis=1) / 127
+    return {
+        "code": [bits.tobytes() for bits in np.packbits(rotated > 0, axis=1)],
+        "factor": list(np.abs(rotated).sum(axis=1) / math.sqrt(unit.shape[1])),
+        "levels": [levels.tobytes() for levels in np.rint(rotated / step[:, None]).astype(np.int8)],
+        "step": list(step),
+    }
+
+
+def close_pairs(rows: pd.DataFrame, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places ``i < j`` of encoded vectors whose cosine may reach the threshold, by either one's code."""
+    levels = np.frombuffer(b"".join(rows["levels"]), np.int8).reshape(len(rows), -1)
+    dimensions = levels.shape[1]
+    bits = np.unpackbits(np.frombuffer(b"".join(rows["code"]), np.uint8).reshape(len(rows), -1), axis=1, count=dimensions)
+    code = (bits.astype(np.float32) * 2 - 1) / np.float32(math.sqrt(dimensions))
+    factor, step = rows["factor"].to_numpy(), rows["step"].to_numpy()
+    spread = SPREAD * np.sqrt(np.maximum(1 - factor**2, 0)) * math.sqrt((1 - threshold**2) / max(dimensions - 1, 1))
+    rounding = step * math.sqrt(dimensions) / 2
+    product = code @ (levels * step[:, None].astype(np.float32)).T
+    close = product + rounding.astype(np.float32) >= (threshold * factor - spread).astype(np.float32)[:, None]
+    return np.nonzero(np.triu(close | close.T, 1))
+
+
+def _across_blocks(tile: pd.DataFrame, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs count in this tile: in one of two blocks only those across them."""
+    block = tile["block"].to_numpy()
+    return (block[a] != block[b]) | (tile["low"].iloc[0] == tile["high"].iloc[0])
+
+
+def _close_in_tile(threshold: float):
+    """A function from the codes of one tile to its rows that may be linked."""
+
+    def close(tile: pd.DataFrame) -> pd.DataFrame:
+        a, b = close_pairs(tile, threshold)
+        counts = _across_blocks(tile, a, b)
+        return tile.iloc[np.union1d(a[counts], b[counts])][PLACE]
+
+    return close
 
 
 def _links_in_tile(threshold: float):
@@ -63,14 +103,17 @@ def _links_in_tile(threshold: float):
 
     def links(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values("node")
-        vectors = np.stack(tile["embedding"]).astype(np.float64)
-        a, b = linked_pairs(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), threshold)
-        keys, block, table = np.stack(tile["keys"]), tile["block"].to_numpy(), tile["table"].iloc[0]
-        # A pair counts in the first table where it meets, and in a tile of two blocks only across them.
-        new = ~(keys[a, :table] == keys[b, :table]).any(axis=1)
-        if tile["low"].iloc[0] != tile["high"].iloc[0]:
-            new &= block[a] != block[b]
-        a, b = a[new], b[new]
+        unit, keys, table = unit_vectors(tile["embedding"]), np.stack(tile["keys"]), tile["table"].iloc[0]
+        found = [np.zeros((2, 0), np.int64)]
+        first, second = close_pairs(tile, threshold)
+        for start in range(0, len(first), PAIRS):
+            a, b = first[start : start + PAIRS], second[start : start + PAIRS]
+            # A pair counts in the first table where it meets.
+            new = _across_blocks(tile, a, b) & ~(keys[a, :table] == keys[b, :table]).any(axis=1)
+            a, b = a[new], b[new]
+            linked = np.einsum("nd,nd->n", unit[a], unit[b]) >= threshold
+            found.append(np.stack([a[linked], b[linked]]))
+        a, b = np.concatenate(found, axis=1)
         copies = tile["copies"].to_numpy().astype(np.float64)
         count = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
         root = roots_of(a, b, len(tile))
@@ -101,17 +144,21 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.95, id_column: str
     bits = max(1, math.ceil(math.log2(max(distinct.count(), 1) / BUCKET)))
     tables = math.ceil(math.log(1 - RECALL) / math.log(1 - (1 - math.acos(threshold) / math.pi) ** bits))
 
-    @F.pandas_udf("array<long>")
-    def keys(batch: pd.Series) -> pd.Series:
-        found = pd.Series(index=batch.index, dtype=object)
+    @F.pandas_udf("keys array<long>, code binary, factor double, levels binary, step double")
+    def encoded(batch: pd.Series) -> pd.DataFrame:
+        parts = [pd.DataFrame(columns=["keys", *CODE])]
         for _, same in batch.groupby(batch.map(len)):
-            found[same.index] = list(bucket_keys(np.stack(same).astype(np.float64), bits, tables))
-        return found
-
-    keyed = materialize(distinct.withColumn("keys", keys("embedding")), "vectors")
-    members = keyed.select("*", F.size("embedding").alias("size"), F.posexplode("keys").alias("table", "key"))
-    bucket = ["size", "table", "key"]
-    compared = tiles(members, bucket).groupBy(*bucket, "low", "high").applyInPandas(_links_in_tile(threshold), "node long, links long, root long")
+            unit = unit_vectors(same)
+            parts.append(pd.DataFrame({"keys": list(bucket_keys(unit, bits, tables)), **encode(unit)}, index=same.index))
+        return pd.concat(parts[1:] or parts).reindex(batch.index)
+
+    coded = materialize(distinct.withColumn("found", encoded("embedding")).select("*", "found.*").drop("found"), "codes")
+    members = coded.select("node", F.size("embedding").alias("size"), *CODE, F.posexplode("keys").alias("table", "key"))
+    tile = ["size", "table", "key", "low", "high"]
+    places = "node long, size int, table int, key long, low int, high int, block int"
+    close = tiles(members, ["size", "table", "key"]).groupBy(*tile).applyInPandas(_close_in_tile(threshold), places)
+    fetched = materialize(close, "close").join(coded, "node")
+    compared = fetched.groupBy(*tile).applyInPandas(_links_in_tile(threshold), "node long, links long, root long")
     links = materialize(compared, "links")
 
     components = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b")))

@@ -207,3 +207,18 @@ def test_vector_groups_equal_brute_force(spark, monkeypatch):
         found = {row.vec_id: (row.n_links, row.component_id, row.kept) for row in embeddings.similar_vectors(table).collect()}
         assert found == {n: (links[n], groups[n], groups[n] == n) for n in links}
     assert embeddings.similar_vectors(table.limit(0)).count() == 0
+
+
+def test_codes_in_many_buckets_find_nearly_all_links(spark, monkeypatch):
+    random_vectors = np.random.default_rng(4)
+    base = random_vectors.normal(size=(500, 64))
+    # Copies with cosines around the threshold, most of them just above it.
+    near = base + random_vectors.normal(size=base.shape) * random_vectors.uniform(0.25, 0.33, size=(500, 1))
+    rows = np.float32(np.concatenate([base, near]))
+    monkeypatch.setattr(embeddings, "BUCKET", 8)
+    table = spark.createDataFrame([(n, x.tolist()) for n, x in enumerate(rows)], "vec_id long, embedding array<float>")
+    found = {row.vec_id: row.n_links for row in embeddings.similar_vectors(table).collect()}
+    unit = rows.astype(np.float64) / np.linalg.norm(rows.astype(np.float64), axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert all(found[n] <= links for n, links in enumerate(expected))
+    assert expected.sum() > 300 and sum(found.values()) >= 0.995 * expected.sum()
