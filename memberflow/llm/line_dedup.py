@@ -37,9 +37,9 @@ EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 LOW = np.uint64(0xFFFFFFFF)
 #: Joining neighbours at these distances in turn makes single characters into shingles.
 JOINS = (1, 2, 1)
-#: For each bin of a signature, the order in which it borrows from others.
-LENDERS = np.random.default_rng(0).permuted(np.tile(np.arange(BANDS * ROWS), (BANDS * ROWS, 1)), axis=1)
-#: Lines whose signatures are made together; their arrays fit a processor's cache.
+#: For each bin of a signature, down its column, the order in which it borrows from others.
+LENDERS = np.random.default_rng(0).permuted(np.tile(np.arange(BANDS * ROWS), (BANDS * ROWS, 1)), axis=1).T.copy()
+#: Lines whose signatures are made together, and pairs compared together; their arrays fit a processor's cache.
 AT_ONCE = 256
 
 
@@ -79,17 +79,19 @@ def signatures(lines: list[str]) -> np.ndarray:
     places = np.repeat(np.arange(len(lines)) * bins, counts) + ((hashes & LOW) * np.uint64(bins) >> np.uint64(32)).astype(np.int64)
     smallest = np.full(len(lines) * bins, EMPTY)
     np.minimum.at(smallest, places, hashes)
-    smallest = smallest.reshape(-1, bins)
     # Empty bins take the value of the first full one in an order of their own.
     filled = smallest.copy()
-    row, column = np.nonzero(smallest == EMPTY)
-    for n in range(bins):
-        if not len(row):
+    empty = np.flatnonzero(smallest == EMPTY)
+    column = empty % bins
+    line = empty - column
+    for lenders in LENDERS:
+        if not len(empty):
             break
-        value = smallest[row, LENDERS[column, n]]
-        found = value != EMPTY
-        filled[row[found], column[found]] = value[found]
-        row, column = row[~found], column[~found]
+        value = smallest[line + lenders[column]]
+        filled[empty] = value
+        left = np.flatnonzero(value == EMPTY)
+        empty, column, line = empty[left], column[left], line[left]
+    filled = filled.reshape(-1, bins)
     keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(lines), 1))
     for n in range(ROWS):
         keys = (keys ^ filled[:, n::ROWS]) * STEP
@@ -103,38 +105,77 @@ def _signatures(lines: pd.Series) -> pd.Series:
     return pd.Series([keys for part in parts for keys in part], dtype=object)
 
 
-def shingles(lines: list[str]) -> list[np.ndarray]:
-    """The distinct shingles of each line as sorted numbers; equal numbers within one call mean equal shingles."""
-    codes, counts = _characters(lines)
-    for n in JOINS:
-        bits = int(codes.max()).bit_length()
-        if bits > 32:
-            codes = np.unique(codes, return_inverse=True)[1].astype(np.uint64)
-            bits = 32
-        codes = codes[:-n] << np.uint64(bits) | codes[n:]
-    found = [np.sort(x) for x in np.split(_within_lines(codes, counts), np.cumsum(counts)[:-1])]
-    return [x[_starts(x)] for x in found]
+def _ranks(codes: np.ndarray) -> np.ndarray:
+    return np.unique(codes, return_inverse=True)[1].astype(np.uint64)
+
+
+def _codes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of all lines in a row as numbers, and how many each line has; equal numbers within one call mean equal shingles."""
+    chars, counts = _characters(lines)
+    # Numbering the characters that occur keeps the shingles' numbers short.  A table does so at once, but is long for rare ones.
+    if chars.max() < 16 * len(chars):
+        used = np.zeros(int(chars.max()) + 1, bool)
+        used[chars] = True
+        chars = (np.cumsum(used, dtype=np.uint64) - np.uint64(1))[chars]
+    else:
+        chars = _ranks(chars)
+    bits = int(chars.max()).bit_length()
+    codes = chars
+    for n in range(1, SHINGLE):
+        if (n + 1) * bits > 64:
+            codes = _ranks(codes)
+        codes = codes[:-1] << np.uint64(bits) | chars[n:]
+    return _within_lines(codes, counts), counts
+
+
+def similarities(lines: list[str], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Jaccard similarities of the character shingles of the lines at places ``a`` and ``b``, pair by pair."""
+    codes, counts = _codes(lines)
+    bits = int(codes.max()).bit_length()
+    if bits + len(a).bit_length() > 63:
+        codes = _ranks(codes)
+        bits = 32
+    # The shingles of both lines of every pair in a row, each marked with its pair and, in the last bit, its side.
+    place = np.stack([a, b], axis=1).ravel()
+    sizes = counts[place]
+    ends = np.cumsum(sizes)
+    taken = np.arange(ends[-1]) + np.repeat((np.cumsum(counts) - counts)[place] - ends + sizes, sizes)
+    marks = np.arange(len(place), dtype=np.uint64)
+    marks = (marks >> np.uint64(1)) << np.uint64(bits + 1) | marks & np.uint64(1)
+    marked = np.sort(codes[taken] << np.uint64(1) | np.repeat(marks, sizes))
+    marked = marked[_starts(marked)] >> np.uint64(1)
+    # Each pair's shingles stand together: those of either line, and once more those of both.
+    again = np.r_[0, np.cumsum(~_starts(marked))]
+    bounds = np.searchsorted(marked, np.arange(len(a) + 1, dtype=np.uint64) << np.uint64(bits))
+    common = np.diff(again[bounds])
+    return common / (np.diff(bounds) - common)
 
 
 def similarity_of(a: str, b: str) -> float:
     """Jaccard similarity of two lines' character shingles."""
-    first, second = shingles([a, b])
-    both = np.sort(np.concatenate([first, second]))
-    common = np.count_nonzero(both[1:] == both[:-1])
-    return common / (len(first) + len(second) - common)
+    return float(similarities([a, b], np.array([0]), np.array([1]))[0])
 
 
 def _similarities(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([similarity_of(x, y) for x, y in zip(a, b)], dtype="float64")
+    found = [np.zeros(0)]
+    for n in range(0, len(a), AT_ONCE):
+        first, second = a.iloc[n : n + AT_ONCE].tolist(), b.iloc[n : n + AT_ONCE].tolist()
+        places = np.arange(len(first))
+        found.append(similarities(first + second, places, places + len(first)))
+    return pd.Series(np.concatenate(found))
 
 
 def similar_pairs(lines: list[str], threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of lines whose similarity reaches the threshold, through products of their shingle matrix."""
-    found = shingles(lines)
-    sizes = np.array([len(x) for x in found])
-    codes, row = np.concatenate(found), np.repeat(np.arange(len(lines)), sizes)
-    order = np.argsort(codes)
-    codes, row = codes[order], row[order]
+    codes, counts = _codes(lines)
+    bits = len(lines).bit_length()
+    if int(codes.max()).bit_length() + bits > 64:
+        codes = _ranks(codes)
+    # Each line's distinct shingles in order, with the line's number in the last bits.
+    found = np.sort(codes << np.uint64(bits) | np.repeat(np.arange(len(lines), dtype=np.uint64), counts))
+    found = found[_starts(found)]
+    codes, row = found >> np.uint64(bits), (found & np.uint64((1 << bits) - 1)).astype(np.int64)
+    sizes = np.bincount(row)
     # Only shingles of several lines count as common ones.
     alone = _starts(codes)
     alone[:-1] &= alone[1:]

@@ -139,6 +139,20 @@ def test_a_line_of_60_characters_with_one_changed_is_a_near_copy(spark):
     assert {row.doc_id: row.text for row in line_dedup.repeated_lines_removed(docs).collect()} == {0: "\n".join(lines), 1: ""}
 
 
+def test_lines_compared_together_have_the_similarity_of_their_shingle_sets():
+    chance = random.Random(3)
+    # Made-up lines of few, of many and of rare characters; some are shorter than a shingle.
+    for alphabet in ("a", "abc \0", "".join(map(chr, range(32, 1200))), "".join(map(chr, range(0x4E00, 0x9000))), "ab\u00e9\u6f22\U0001f600\ud800"):
+        lines = ["".join(chance.choices(alphabet, k=chance.choice((1, 4, 5, 30, 300)))) for _ in range(150)]
+        lines += [line[: len(line) // 2] + chance.choice(alphabet) + line[len(line) // 2 :] for line in lines]
+        sets = [{line[n : n + 5] for n in range(len(line) - 4)} for line in (line.ljust(5, "\0") for line in lines)]
+        a, b = np.triu_indices(len(lines), 1)
+        expected = np.array([len(sets[x] & sets[y]) / len(sets[x] | sets[y]) for x, y in zip(a, b)])
+        assert (line_dedup.similarities(lines, a, b) == expected).all()
+        near = expected >= 0.8
+        assert np.array_equal(line_dedup.similar_pairs(lines, 0.8), (a[near], b[near]))
+
+
 def test_bands_find_similar_lines_of_every_length():
     chance = random.Random(1)
     found = tried = 0
