@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,7 +11,6 @@ from pyspark.sql import types as T
 from memberflow.functions.time import epoch_timestamp
 
 SECOND = 1_000_000
-COUNTED = "column_name string, kind string, text string, number long, rows long"
 
 
 def _kind(field: T.StructField) -> str:
@@ -22,12 +23,35 @@ def _kind(field: T.StructField) -> str:
     raise ValueError(f"cannot profile column {field.name} of type {field.dataType.simpleString()}")
 
 
-def _as_text(kind: Column, value: Column) -> Column:
+def _as_text(kind: str, value: Column) -> Column:
     """Text as it is, integers in plain decimal, times in UTC with six decimals."""
-    fraction = F.pmod(value["number"], F.lit(SECOND))
-    second = epoch_timestamp(((value["number"] - fraction) / SECOND).cast("long")).cast("string")
-    time = F.concat(second, F.lit("."), F.lpad(fraction.cast("string"), 6, "0"))
-    return F.when(kind == "text", value["text"]).when(kind == "time", time).otherwise(value["number"].cast("string"))
+    if kind != "time":
+        return value.cast("string")
+    fraction = F.pmod(value, F.lit(SECOND))
+    second = epoch_timestamp(((value - fraction) / SECOND).cast("long")).cast("string")
+    return F.concat(second, F.lit("."), F.lpad(fraction.cast("string"), 6, "0"))
+
+
+def _column_profile(table: DataFrame, name: str, field: T.StructField) -> DataFrame:
+    kind, value = _kind(field), F.col(f"`{field.name}`")
+    value = {"text": value, "time": F.unix_micros(value) if kind == "time" else None, "number": value.cast("long")}[kind]
+    counted = table.select(value.alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
+    value, rows = F.col("value"), F.col("rows")
+    found = counted.agg(
+        F.sum("rows").alias("row_count"),
+        F.sum(F.when(value.isNull(), rows)).alias("nulls"),
+        F.sum(F.when(F.trim("value") == "", rows)).alias("blanks") if kind == "text" else F.lit(None).alias("blanks"),
+        F.count("value").alias("distinct_values"),
+        F.min("value").alias("min"), F.max("value").alias("max"),
+        F.min(F.when(value.isNotNull(), F.struct((-rows).alias("order"), "value"))).alias("top"),
+    )
+    count = lambda column: F.coalesce(column, F.lit(0)).cast("long")
+    return found.select(
+        F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), count(F.col("row_count")).alias("row_count"),
+        count(F.col("nulls")).alias("nulls"), (count(F.col("blanks")) if kind == "text" else F.col("blanks").cast("long")).alias("blanks"),
+        "distinct_values", _as_text(kind, F.col("min")).alias("min_value"), _as_text(kind, F.col("max")).alias("max_value"),
+        _as_text(kind, F.col("top.value")).alias("top_value"), count(-F.col("top.order")).alias("top_count"),
+    )
 
 
 def table_profile(table: DataFrame, name: str) -> DataFrame:
@@ -36,41 +60,10 @@ def table_profile(table: DataFrame, name: str) -> DataFrame:
     Text compares by code point, numbers and times by size; of equally frequent
     values the smallest is on top.  An empty table has rows with counts of 0.
 
-    All columns are counted in one pass: tasks first combine equal values, so
-    only distinct ones are shuffled, and then the counts of each column.
+    Each column is read and counted by itself, so a task holds the different
+    values of one column in its part of the table, not those of all columns.
     """
-    cells, columns = [], []
-    for field in table.schema:
-        kind, value = _kind(field), F.col(f"`{field.name}`")
-        text = value if kind == "text" else F.lit(None).cast("string")
-        number = {"text": F.lit(None), "time": F.unix_micros(value) if kind == "time" else None, "number": value}[kind]
-        cells.append(F.struct(
-            F.lit(field.name).alias("column_name"), F.lit(kind).alias("kind"),
-            text.alias("text"), number.cast("long").alias("number"),
-        ))
-        columns.append((field.name, kind, None, None, 0))
-    counted = table.select(F.inline(F.array(*cells))).groupBy("column_name", "kind", "text", "number").agg(
-        F.count(F.lit(1)).alias("rows")
-    )
-    # A row without a value for each column, so that columns of an empty table appear too.
-    counted = counted.unionByName(table.sparkSession.createDataFrame(columns, COUNTED))
-    present = F.coalesce(F.col("text").isNotNull() | F.col("number").isNotNull(), F.lit(False))
-    value = F.when(present, F.struct("text", "number"))
-    blank = F.when(F.col("kind") == "text", F.when(F.trim("text") == "", F.col("rows")).otherwise(0))
-    top = F.min(F.when(present, F.struct((-F.col("rows")).alias("order"), "text", "number")))
-    found = counted.groupBy("column_name", "kind").agg(
-        F.sum("rows").alias("row_count"),
-        F.sum(F.when(present, 0).otherwise(F.col("rows"))).alias("nulls"),
-        F.sum(blank).alias("blanks"),
-        F.count(value).alias("distinct_values"),
-        F.min(value).alias("min"), F.max(value).alias("max"), top.alias("top"),
-    )
-    kind = F.col("kind")
-    return found.select(
-        F.lit(name).alias("table_name"), "column_name", "row_count", "nulls", "blanks", "distinct_values",
-        _as_text(kind, F.col("min")).alias("min_value"), _as_text(kind, F.col("max")).alias("max_value"),
-        _as_text(kind, F.col("top")).alias("top_value"), F.coalesce(-F.col("top")["order"], F.lit(0)).alias("top_count"),
-    )
+    return reduce(DataFrame.unionByName, [_column_profile(table, name, field) for field in table.schema])
 
 
 def profile_sql(table: str, columns: dict[str, str]) -> str:

@@ -142,6 +142,16 @@ def test_id_pseudonyms_are_one_to_one(spark):
     assert ids.where(F.col("id") > 0).distinct().count() == 200_000
 
 
+def test_profile_counts_each_column_by_itself(spark):
+    found = table_profile(spark.createDataFrame([("b", 2), (" ", None), ("b", -1), (None, 2)], "a string, b int"), "t")
+    assert [tuple(r) for r in found.orderBy("column_name").collect()] == [
+        ("t", "a", 4, 1, 1, 2, " ", "b", "b", 2), ("t", "b", 4, 1, None, 2, "-1", "2", "2", 2),
+    ]
+    # Cells of all columns in one aggregation would make a task hold all their values, and sort them.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan and "Sort [" not in plan
+
+
 def test_profile_of_an_empty_table(spark):
     found = table_profile(spark.createDataFrame([], "a string, b int"), "none").orderBy("column_name").collect()
     assert [tuple(r) for r in found] == [
